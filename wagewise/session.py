@@ -20,15 +20,14 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new local one if unset."""
-    path = spark.conf.get(_CONF_KEY, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+    """The session's shared checkpoint folder; a new local one if none is set."""
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get(_CONF_KEY, None)
     if not path:
         path = tempfile.mkdtemp(prefix="wagewise-")
-        log.warning("spark.checkpoint.dir is unset; using local folder %s", path)
-        spark.conf.set(_CONF_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
+        log.warning("%s is unset; using local folder %s", _CONF_KEY, path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 

@@ -419,3 +419,15 @@ def export_importance(spark: SparkSession, folder: str, out: str | None = None)
     ).csv(out)
     return back.select("model", "run_id", "feature", "importance", "position")
 
+
+
+# Reference SQL (DuckDB dialect) for the exports, over views salary_scores, risk_scores, feature_weights.
+
+EXPORT_SALARY_PREDICTIONS_SQL = """
+SELECT record_id, actual, predicted, actual - predicted AS error FROM salary_scores WHERE split = 'test'
+"""
+
+EXPORT_RISK_PREDICTIONS_SQL = """
+SELECT record_id, actual, predicted, probability, CAST(actual - predicted AS INTEGER) AS error
+FROM risk_scores WHERE split = 'test'
+"""

@@ -594,3 +594,28 @@ SELECT actual, n_class::BIGINT AS n_class,
        CAST(sum(n_class) OVER () AS DOUBLE) / (count(*) OVER () * n_class) AS weight
 FROM c
 """
+
+
+def _with_current_borough_sql(scores_filter: str) -> str:
+    from wagewise.operators.cleaning import CURRENT_ROWS_SQL
+
+    return f"""
+SELECT s.*, coalesce(c.work_location_borough, 'UNKNOWN') AS borough
+FROM salary_scores s JOIN ({CURRENT_ROWS_SQL}) c USING (record_id)
+WHERE {scores_filter}
+"""
+
+
+UNDERPAYMENT_BY_BOROUGH_SQL = f"""
+WITH m AS (SELECT 2 * avg(abs(actual - predicted)) AS threshold FROM salary_scores WHERE split = 'test'),
+j AS ({_with_current_borough_sql('TRUE')})
+SELECT borough, count(*)::BIGINT AS scored,
+       count(*) FILTER (WHERE predicted - actual >= threshold)::BIGINT AS underpaid,
+       count(*) FILTER (WHERE predicted - actual >= threshold) / count(*) AS share
+FROM j, m GROUP BY borough
+"""
+
+ERROR_BY_BOROUGH_SQL = f"""
+SELECT borough, count(*)::BIGINT AS n, avg(abs(actual - predicted)) AS mae, avg(actual - predicted) AS bias
+FROM ({_with_current_borough_sql("s.split = 'test'")}) GROUP BY borough
+"""

@@ -21,7 +21,7 @@ from wagewise.settings import SplitSettings
 _DEFAULT = SplitSettings()
 
 
-def test_size(n: int, fraction: float) -> int:
+def holdout_size(n: int, fraction: float) -> int:
     """ceil(fraction x n), computed exactly on the decimal fraction."""
     return math.ceil(Fraction(str(fraction)) * n)
 
@@ -34,7 +34,7 @@ def train_test_split(df: DataFrame, key: str = "record_id", settings: SplitSetti
     """
     hashed = df.withColumn("_h", md5_rank_key(settings.seed, F.col(key)))
     n = hashed.count()
-    cut = hash_cutoffs(hashed, "_h", key, {None: test_size(n, settings.test_fraction)})[None]
+    cut = hash_cutoffs(hashed, "_h", key, {None: holdout_size(n, settings.test_fraction)})[None]
     return hashed.withColumn(
         "split", F.when(at_or_below("_h", key, cut), F.lit("test")).otherwise(F.lit("train"))
     ).drop("_h")
@@ -50,7 +50,7 @@ def stratified_split(
     """
     hashed = df.withColumn("_h", md5_rank_key(settings.seed, F.col(key)))
     counts = {r[label]: r["count"] for r in hashed.groupBy(label).count().collect()}
-    total = test_size(sum(counts.values()), settings.test_fraction)
+    total = holdout_size(sum(counts.values()), settings.test_fraction)
     quotas = largest_remainder(total, counts)
     cuts = hash_cutoffs(hashed, "_h", key, quotas, group_col=label)
     is_test = F.lit(False)

@@ -163,7 +163,9 @@ def fitted_salary_model(
     fitted = models.train_salary_model(train, params)
     train.unpersist()
     models.save_model(fitted, path)
-    return fitted, rows
+    # Score with the stored copy: a freshly fitted model keeps a training summary
+    # that holds the session, which cannot travel to executors in every session.
+    return models.load_model(path), rows
 
 
 def fitted_risk_model(
@@ -181,7 +183,7 @@ def fitted_risk_model(
     fitted = models.train_risk_model(train, vocab, params)
     train.unpersist()
     models.save_model(fitted, path)
-    return fitted, rows, path
+    return models.load_model(path), rows, path
 
 
 def train_salary_model(spark: SparkSession, folder: str) -> DataFrame:

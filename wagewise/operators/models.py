@@ -168,8 +168,9 @@ def train_salary_model(
     """Fit preprocessing and boosted trees for base_salary on the training rows."""
     prep = fit_preprocessing(train, SALARY_SPEC, vocabulary, settings)
     pre = preprocessing_model(train, prep)
-    data = pre.transform(train).withColumn("label", F.col(SALARY_SPEC.label).cast("double"))
-    gbt = salary_estimator(params).fit(data.select("features", "label"))
+    data = pre.transform(train).select("features", F.col(SALARY_SPEC.label).cast("double").alias("label")).cache()
+    gbt = salary_estimator(params).fit(data)
+    data.unpersist()
     return FittedModel("salary", PipelineModel(stages=[*pre.stages, gbt]), prep.slots)
 
 
@@ -189,10 +190,12 @@ def train_risk_model(
     weights = balanced_class_weights(train.select(F.col(RISK_SPEC.label).alias("actual")))
     data = (
         pre.transform(train)
-        .withColumn("label", F.col(RISK_SPEC.label).cast("double"))
         .join(F.broadcast(weights.select(F.col("actual").alias(RISK_SPEC.label), "weight")), RISK_SPEC.label)
+        .select("features", F.col(RISK_SPEC.label).cast("double").alias("label"), "weight")
+        .cache()
     )
-    forest = risk_estimator(params).fit(data.select("features", "label", "weight"))
+    forest = risk_estimator(params).fit(data)
+    data.unpersist()
     return FittedModel("risk", PipelineModel(stages=[*pre.stages, forest]), prep.slots)
 
 

@@ -87,52 +87,59 @@ def hash_cutoffs(
 
     ``quotas`` maps group value (or None without groups) to k. Returns a dict
     of group value to (hash, key) tuples, or None where k is 0. Each pass is
-    one distributed count over 4096 hex-prefix ranges of the hash; passes
-    narrow the prefix until the crossing range is small enough to sort.
+    one distributed count over 4096 hex-prefix ranges of the hash, for all
+    groups at once; passes narrow a group's prefix until the range that
+    holds its k-th row is small enough to sort.
     """
-    result: dict = {}
-    for group, k in quotas.items():
-        result[group] = None if k <= 0 else _cutoff_for_group(
-            df, hash_col, key_col, k, group_col, group, refine_limit
-        )
-    return result
-
-
-def _cutoff_for_group(df, hash_col, key_col, k, group_col, group, refine_limit):
-    rows = df if group_col is None else df.filter(F.col(group_col) == F.lit(group))
-    prefix = ""
-    remaining = k
-    while True:
-        depth = len(prefix) + 3
+    group = F.lit(None) if group_col is None else F.col(group_col)
+    rows = df.select(group.alias("_g"), hash_col, key_col)
+    # Per group: (prefix so far, rank still to go inside it).
+    pending = {g: ("", k) for g, k in quotas.items() if k > 0}
+    result: dict = {g: None for g in quotas}
+    while pending:
+        depth = len(next(iter(pending.values()))[0]) + 3
+        cond = None
+        for g, (prefix, _) in pending.items():
+            c = (F.col("_g").isNull() if g is None else F.col("_g") == F.lit(g)) & F.col(hash_col).startswith(prefix)
+            cond = c if cond is None else cond | c
         counts = (
-            rows.filter(F.col(hash_col).startswith(prefix) if prefix else F.lit(True))
-            .groupBy(F.substring(hash_col, 1, depth).alias("_p"))
+            rows.filter(cond)
+            .groupBy("_g", F.substring(hash_col, 1, depth).alias("_p"))
             .count()
-            .orderBy("_p")
             .collect()
         )
-        # At most 4096 (prefix, count) rows come back per pass.
-        before = 0
-        chosen = None
-        for row in counts:
-            if before + row["count"] >= remaining:
-                chosen = row
-                break
-            before += row["count"]
-        if chosen is None:
-            raise ValueError("quota exceeds the rows of the group")
-        prefix = chosen["_p"]
-        remaining -= before
-        if chosen["count"] <= refine_limit or depth >= 32:
-            last = (
-                rows.filter(F.col(hash_col).startswith(prefix))
-                .select(hash_col, key_col)
-                .orderBy(hash_col, key_col)
-                .limit(remaining)
-                .orderBy(F.col(hash_col).desc(), F.col(key_col).desc())
-                .first()
-            )
-            return (last[hash_col], last[key_col])
+        # At most 4096 (prefix, count) rows per pending group come back per pass.
+        by_group: dict = {}
+        for r in counts:
+            by_group.setdefault(r["_g"], []).append((r["_p"], r["count"]))
+        next_pending = {}
+        for g, (prefix, remaining) in pending.items():
+            before = 0
+            chosen = None
+            for p, c in sorted(by_group.get(g, [])):
+                if before + c >= remaining:
+                    chosen = (p, c)
+                    break
+                before += c
+            if chosen is None:
+                raise ValueError("quota exceeds the rows of the group")
+            p, c = chosen
+            remaining -= before
+            if c <= refine_limit or depth >= 32:
+                match = F.col("_g").isNull() if g is None else F.col("_g") == F.lit(g)
+                last = (
+                    rows.filter(match & F.col(hash_col).startswith(p))
+                    .select(hash_col, key_col)
+                    .orderBy(hash_col, key_col)
+                    .limit(remaining)
+                    .orderBy(F.col(hash_col).desc(), F.col(key_col).desc())
+                    .first()
+                )
+                result[g] = (last[hash_col], last[key_col])
+            else:
+                next_pending[g] = (p, remaining)
+        pending = next_pending
+    return result
 
 
 def at_or_below(hash_col: str, key_col: str, cutoff) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from wagewise.operators import cleaning, encoding, evaluation, importance, models, splitting
 from wagewise.operators.summaries import with_constant
-from wagewise.session import fresh_path, shared_dir, work_path
+from wagewise.session import fresh_path, work_path
 from wagewise.settings import (
     RISK_CATEGORICAL,
     RISK_NUMERIC,
@@ -45,10 +45,16 @@ def _fingerprint(folder: str, *extra) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder, cutting its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the plan once
+    (a reliable checkpoint recomputes it to write), and later reads get
+    column pruning and Parquet statistics.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def clean(spark: SparkSession, folder: str, settings: PayrollSettings = _DEFAULT) -> DataFrame:
@@ -143,10 +149,15 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 # Fitting, with a model store.
 
 
-def _training_partitions(df: DataFrame, rows_per_partition: int = 250_000) -> DataFrame:
-    """Size training input to its row count: tree learners run one job per level."""
+def _training_partitions(df: DataFrame, min_rows_per_partition: int = 2_000) -> DataFrame:
+    """Spread training rows over the cluster's cores, but not thinner than a few thousand rows.
+
+    Tree learners run one small job per tree level, so many near-empty tasks
+    only add scheduling cost, while too few tasks leave cores idle.
+    """
     n = df.count()
-    return df.repartition(max(1, -(-n // rows_per_partition)))
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(1, min(cores, n // min_rows_per_partition)))
 
 
 def fitted_salary_model(

@@ -133,6 +133,7 @@ def salary_estimator(params: SalaryModelParams = SalaryModelParams()) -> GBTRegr
         seed=params.seed,
         checkpointInterval=params.checkpoint_interval,
         lossType="squared",
+        cacheNodeIds=True,
     )
 
 
@@ -147,6 +148,9 @@ def risk_estimator(params: RiskModelParams = RiskModelParams()) -> RandomForestC
         featureSubsetStrategy=params.feature_subset_strategy,
         maxBins=params.max_bins,
         seed=params.seed,
+        # Keep each row's node id between levels instead of re-walking deep trees.
+        cacheNodeIds=True,
+        checkpointInterval=10,
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.operators import cleaning, deliveries, evaluation, importance, summaries
+from wagewise.operators import cleaning, deliveries, evaluation, importance, quality, summaries
 from wagewise.settings import PayrollSettings
 from wagewise.sources.tables import read_table
 
@@ -264,3 +264,14 @@ def salary_drivers(spark: SparkSession, folder: str) -> DataFrame:
 
 def risk_factors(spark: SparkSession, folder: str) -> DataFrame:
     return importance.risk_factors(_weights(spark, folder))
+
+
+# Data-quality views.
+
+
+def text_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.text_variants(_current(spark, folder))
+
+
+def pay_basis_mix(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.pay_basis_mix(_parsed_current(spark, folder))

@@ -9,11 +9,11 @@ all rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewise.functions import round_half_away
-from wagewise.operators.ranking import running_totals
+from wagewise.operators.ranking import order_bucket, range_offsets, running_totals
 from wagewise.operators.summaries import with_constant
 from wagewise.settings import GateSettings
 
@@ -257,32 +257,78 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     """ROC points from (0, 0) at +Infinity down through every distinct score.
 
     Interior points lying exactly midway between their neighbours (in both
-    tp and fp) are dropped. Neighbours come from equi-joins on the point
-    index, so the work stays distributed however many distinct scores exist.
+    tp and fp) are dropped. Scores are grouped per distinct value, then per
+    order-preserving range; the collected range totals give each range its
+    starting counts and the counts of the point just past its end, so
+    neighbours at range edges need no join. Three passes over the score
+    counts, none of them a global sort.
     """
     spark = scores.sparkSession
-    counts = _score_counts(scores, F.col("probability").cast("double"))
-    start = spark.createDataFrame([(float("inf"), 0, 0)], "score double, pos bigint, neg bigint")
-    points = counts.unionByName(start).withColumn("one", F.lit(1))
-    cum = running_totals(points, "score", ["pos", "neg", "one"], descending=True)
-    cum = cum.select("score", F.col("pos_cum").alias("tp"), F.col("neg_cum").alias("fp"), F.col("one_cum").alias("i"))
-    prev = cum.select((F.col("i") + 1).alias("i"), F.col("tp").alias("tp_prev"), F.col("fp").alias("fp_prev"))
-    nxt = cum.select((F.col("i") - 1).alias("i"), F.col("tp").alias("tp_next"), F.col("fp").alias("fp_next"))
-    linked = cum.join(prev, "i", "left").join(nxt, "i", "left")
+    schema = "point int, threshold double, fpr double, tpr double"
+    counts = _score_counts(scores, F.col("probability").cast("double")).withColumn(
+        "_bucket", order_bucket(F.col("score"))
+    )
+    _, ordered = range_offsets(
+        counts,
+        ["pos", "neg"],
+        [],
+        descending=True,
+        extra={"first_pos": F.max_by("pos", "score"), "first_neg": F.max_by("neg", "score")},
+    )
+    items = ordered[0][1] if ordered else []
+    P = sum(r["pos"] for r in items)
+    N = sum(r["neg"] for r in items)
+    if P == 0 or N == 0:
+        return spark.createDataFrame([], schema)
+    edges, tp, fp = [], 0, 0
+    for i, r in enumerate(items):
+        nxt = items[i + 1] if i + 1 < len(items) else None
+        after = (tp + r["pos"] + nxt["first_pos"], fp + r["neg"] + nxt["first_neg"]) if nxt else (None, None)
+        edges.append((r["_bucket"], tp, fp, *after))
+        tp, fp = tp + r["pos"], fp + r["neg"]
+    edge = spark.createDataFrame(edges, "_bucket int, tp_before long, fp_before long, tp_after long, fp_after long")
+
+    w = Window.partitionBy("_bucket").orderBy(F.col("score").desc())
+    running = w.rowsBetween(Window.unboundedPreceding, 0)
+    cum = counts.join(F.broadcast(edge), "_bucket").select(
+        "_bucket",
+        "score",
+        (F.sum("pos").over(running) + F.col("tp_before")).alias("tp"),
+        (F.sum("neg").over(running) + F.col("fp_before")).alias("fp"),
+        "tp_before",
+        "fp_before",
+        "tp_after",
+        "fp_after",
+    )
+    linked = cum.select(
+        "_bucket",
+        "score",
+        "tp",
+        "fp",
+        F.coalesce(F.lag("tp").over(w), F.col("tp_before")).alias("tp_prev"),
+        F.coalesce(F.lag("fp").over(w), F.col("fp_before")).alias("fp_prev"),
+        F.coalesce(F.lead("tp").over(w), F.col("tp_after")).alias("tp_next"),
+        F.coalesce(F.lead("fp").over(w), F.col("fp_after")).alias("fp_next"),
+    )
     midway = (2 * F.col("tp") == F.col("tp_prev") + F.col("tp_next")) & (
         2 * F.col("fp") == F.col("fp_prev") + F.col("fp_next")
     )
-    kept = linked.filter(F.col("tp_prev").isNull() | F.col("tp_next").isNull() | ~midway).select(
-        "i", "score", "tp", "fp", F.lit(1).alias("k")
-    )
-    numbered = running_totals(kept, "i", ["k"])
-    totals = _class_totals(scores).filter((F.col("P") > 0) & (F.col("N") > 0))
-    return with_constant(numbered, totals).select(
-        (F.col("k_cum") - 1).cast("int").alias("point"),
+    kept = linked.filter(F.col("tp_next").isNull() | ~midway).select("_bucket", "score", "tp", "fp")
+    # Kept points per range, in descending score order, number the points.
+    kept_rows = sorted(kept.groupBy("_bucket").count().collect(), key=lambda r: -r["_bucket"])
+    numbering, before = [], 0
+    for r in kept_rows:
+        numbering.append((r["_bucket"], before))
+        before += r["count"]
+    starts = spark.createDataFrame(numbering, "_bucket int, kept_before long")
+    points = kept.join(F.broadcast(starts), "_bucket").select(
+        (F.row_number().over(w) + F.col("kept_before")).cast("int").alias("point"),
         F.col("score").alias("threshold"),
-        (F.col("fp") / F.col("N")).alias("fpr"),
-        (F.col("tp") / F.col("P")).alias("tpr"),
+        (F.col("fp") / F.lit(N)).alias("fpr"),
+        (F.col("tp") / F.lit(P)).alias("tpr"),
     )
+    origin = spark.createDataFrame([(0, float("inf"), 0.0, 0.0)], schema)
+    return origin.unionByName(points)
 
 
 def _auc(counts: DataFrame, scores: DataFrame) -> DataFrame:

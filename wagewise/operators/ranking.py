@@ -1,10 +1,12 @@
 """Distributed running totals and exact rank cut-offs.
 
 Running totals in a global order would normally need a window with no
-partition key, which moves every row into one task. Here the order column is
-cut into equal-width ranges: per-range totals are a small aggregate, their
-prefix sums give each range an offset, and the running total inside a range
-is an ordinary partitioned window. Every step is distributed.
+partition key, which moves every row into one task. Here each value falls
+in an order-preserving range, ``order_bucket``: a fixed log-scale grid, so
+no pass over the data is needed to draw it. Per-range totals are one small
+aggregate (at most groups x 67,171 rows, collected), their prefix sums give
+each range an offset, and the running total inside a range is an ordinary
+window partitioned by range. Every pass is distributed.
 
 Exact "first k rows by hash" selection uses the same idea on hash prefixes:
 count rows per prefix, find the prefix where the count crosses k, and refine
@@ -14,11 +16,72 @@ only inside that prefix, so no step sorts the whole table.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-RANGE_BUCKETS = 4096
+# Ranges per doubling of magnitude; a range spans a factor of 2 ** (1 / 16), about 4.4%.
+RANGES_PER_OCTAVE = 16
+_LOG2_SHIFT = 1075  # log2 of the smallest positive double is -1074
+_MAX_RANGE = (1024 + _LOG2_SHIFT) * RANGES_PER_OCTAVE + 1
+
+
+def order_bucket(c: Column) -> Column:
+    """An integer range id that never decreases as the value increases.
+
+    0 holds zero; positive values map to 1 .. 33,585 by log2 of the value,
+    negative values to the mirrored negative ids. log2 is monotone in Java,
+    so equal or larger values never land in a smaller range.
+    """
+    v = c.cast("double")
+    magnitude = F.floor((F.log2(F.abs(v)) + _LOG2_SHIFT) * RANGES_PER_OCTAVE) + 1
+    magnitude = F.least(F.greatest(magnitude, F.lit(1)), F.lit(_MAX_RANGE))
+    return F.when(v == 0, F.lit(0)).when(v > 0, magnitude).otherwise(-magnitude).cast("int")
+
+
+def _sum_type(df: DataFrame, column: str) -> T.DataType:
+    kind = df.schema[column].dataType
+    return T.LongType() if isinstance(kind, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)) else T.DoubleType()
+
+
+def range_offsets(
+    keyed: DataFrame,
+    sum_cols: list[str],
+    groups: list[str],
+    descending: bool = False,
+    extra: dict[str, Column] | None = None,
+) -> tuple[DataFrame, list]:
+    """Per (group, range): the sums of all earlier ranges, as a small broadcastable table.
+
+    ``keyed`` carries a ``_bucket`` column. Returns the offsets table (groups,
+    _bucket, <c>_offset) and the collected per-range rows (with any ``extra``
+    aggregates), ordered within each group.
+    """
+    spark = keyed.sparkSession
+    aggs = [F.sum(c).alias(c) for c in sum_cols] + [e.alias(k) for k, e in (extra or {}).items()]
+    # One row per non-empty range and group: bounded by groups x 67,171.
+    rows = keyed.groupBy(*groups, "_bucket").agg(*aggs).collect()
+    by_group: dict = defaultdict(list)
+    for r in rows:
+        by_group[tuple(r[g] for g in groups)].append(r)
+    types = [_sum_type(keyed, c) for c in sum_cols]
+    cast = [int if isinstance(t, T.LongType) else float for t in types]
+    ordered, out = [], []
+    for g, items in by_group.items():
+        items.sort(key=lambda r: r["_bucket"], reverse=descending)
+        acc = [0] * len(sum_cols)
+        for r in items:
+            out.append((*g, r["_bucket"], *[f(a) for f, a in zip(cast, acc)]))
+            acc = [a + (r[c] or 0) for a, c in zip(acc, sum_cols)]
+        ordered.append((g, items))
+    schema = T.StructType(
+        [keyed.schema[g] for g in groups]
+        + [T.StructField("_bucket", T.IntegerType())]
+        + [T.StructField(f"{c}_offset", t) for c, t in zip(sum_cols, types)]
+    )
+    return spark.createDataFrame(out, schema), ordered
 
 
 def running_totals(
@@ -27,49 +90,28 @@ def running_totals(
     sum_cols: list[str],
     groups: list[str] | None = None,
     descending: bool = False,
-    buckets: int = RANGE_BUCKETS,
 ) -> DataFrame:
     """Add ``<c>_cum`` = sum of ``c`` over all rows up to and including this one.
 
     Rows are ordered by ``order_col`` within each group; ``df`` should hold one
-    row per distinct order value (ties would be split arbitrarily). The number
-    of groups must be small and fixed by the caller (column names, models):
-    the per-range offsets table has at most groups x buckets rows and is
-    broadcast.
+    row per distinct order value (ties would be split arbitrarily). Runs one
+    small aggregate eagerly (the per-range totals) and returns a lazy plan
+    that reads ``df`` once more.
     """
     added = not groups
     if added:
         df = df.withColumn("_all", F.lit(0))
     groups = list(groups or ["_all"])
-    v = F.col(order_col).cast("double")
-    bounds = df.groupBy(*groups).agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"))
-    width = F.col("_hi") - F.col("_lo")
-    position = F.when(width > 0, F.floor((v - F.col("_lo")) / width * buckets)).otherwise(F.lit(0))
-    bucket = F.least(position, F.lit(buckets - 1)).cast("int")
-    if descending:
-        bucket = F.lit(buckets - 1) - bucket
-    keyed = _join_small(df, bounds, groups).withColumn("_bucket", bucket).drop("_lo", "_hi")
-
-    per_bucket = keyed.groupBy(*groups, "_bucket").agg(*[F.sum(c).alias(f"{c}_bucket") for c in sum_cols])
-    before = Window.partitionBy(*groups).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        *groups,
-        "_bucket",
-        *[F.coalesce(F.sum(f"{c}_bucket").over(before), F.lit(0)).alias(f"{c}_offset") for c in sum_cols],
-    )
+    keyed = df.withColumn("_bucket", order_bucket(F.col(order_col)))
+    offsets, _ = range_offsets(keyed, sum_cols, groups, descending)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     within = Window.partitionBy(*groups, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = _join_small(keyed, offsets, [*groups, "_bucket"])
+    joined = keyed.join(F.broadcast(offsets), on=[*groups, "_bucket"], how="inner")
     return joined.withColumns(
         {f"{c}_cum": F.sum(c).over(within) + F.col(f"{c}_offset") for c in sum_cols}
     ).drop("_bucket", *[f"{c}_offset" for c in sum_cols], *(["_all"] if added else []))
 
 
-def _join_small(big: DataFrame, small: DataFrame, keys: list[str]) -> DataFrame:
-    """Join a table whose size the caller bounds (groups x buckets rows)."""
-    return big.join(F.broadcast(small), on=keys, how="inner")
-
-
 def md5_rank_key(seed: int, key: Column) -> Column:
     """Repeatable pseudo-random order of rows: md5 of 'seed:key' as hex."""
     return F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string")))

@@ -28,7 +28,7 @@ from wagewise.operators.cleaning import (
     latest_versions,
     parsed_records,
 )
-from wagewise.operators.ranking import running_totals
+from wagewise.operators.ranking import order_bucket, range_offsets
 from wagewise.settings import PayrollSettings
 
 _DEFAULT = PayrollSettings()
@@ -122,31 +122,87 @@ def _moments(clean: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("m")).select("m.*")
 
 
+def value_counts(clean: DataFrame, columns: tuple[str, ...] = SUMMARY_COLUMNS) -> DataFrame:
+    """(column_name, value, cnt): non-NULL values of each column counted per distinct value."""
+    return _long_values(clean, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def numeric_summary(clean: DataFrame, columns: tuple[str, ...] = SUMMARY_COLUMNS) -> DataFrame:
     """Exact count, mean, sample deviation, extremes and quartiles per column.
 
     A quartile qp is the smallest value v with at least p of the values <= v.
-    Values are first counted per distinct value (map-side combined), then the
-    running count in value order comes from ``running_totals``, so no task
-    holds more than one value range of one column.
+    Values are counted per distinct value (map-side combined) and those counts
+    per order-preserving value range (``ranking.order_bucket``). The range
+    totals, at most 67,171 per column, come back to the driver and give the
+    count, mean and extremes, and the range holding each quartile's rank.
+    The final pass sums squared distances from the mean and sorts only the
+    three ranges per column that hold a quartile.
     """
-    counts = _long_values(clean, columns).groupBy("column_name", "value").agg(
-        F.count(F.lit(1)).alias("cnt")
+    spark = clean.sparkSession
+    counts = value_counts(clean, columns).withColumn("_bucket", order_bucket(F.col("value")))
+    _, ordered = range_offsets(
+        counts,
+        ["cnt"],
+        ["column_name"],
+        extra={
+            "vsum": F.sum(F.col("value") * F.col("cnt")),
+            "vmin": F.min("value"),
+            "vmax": F.max("value"),
+        },
     )
-    totals = counts.groupBy("column_name").agg(F.sum("cnt").alias("n"))
-    ranked = running_totals(counts, "value", ["cnt"], groups=["column_name"]).join(
-        F.broadcast(totals), "column_name"
+    stats = {c: (0, None, None, None) for c in columns}
+    targets = []
+    for (column,), items in ordered:
+        n = sum(r["cnt"] for r in items)
+        mean = sum(r["vsum"] for r in items) / n
+        stats[column] = (n, mean, min(r["vmin"] for r in items), max(r["vmax"] for r in items))
+        for p in QUARTILES:
+            before = 0
+            for r in items:
+                if before + r["cnt"] >= p * n:
+                    targets.append((column, r["_bucket"], f"q{int(p * 100)}", before, p * n))
+                    break
+                before += r["cnt"]
+    moments = spark.createDataFrame(
+        [(c, *stats[c]) for c in columns], "column_name string, count bigint, mean double, min double, max double"
     )
-    quartiles = ranked.groupBy("column_name").agg(
-        *[
-            F.min(F.when(F.col("cnt_cum") >= F.col("n") * p, F.col("value"))).alias(f"q{int(p * 100)}")
-            for p in QUARTILES
-        ]
+    spread = (
+        counts.join(F.broadcast(moments.select("column_name", "mean")), "column_name")
+        .groupBy("column_name")
+        .agg(F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) ** 2).alias("_ss"))
+    )
+    # At most three ranges per column are sorted, to find the quartile values.
+    wanted = spark.createDataFrame(
+        targets, "column_name string, _bucket int, quartile string, before bigint, rank double"
+    )
+    within = Window.partitionBy("column_name", "_bucket", "quartile").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    quartiles = (
+        counts.join(F.broadcast(wanted), ["column_name", "_bucket"])
+        .withColumn("_cum", F.sum("cnt").over(within) + F.col("before"))
+        .groupBy("column_name")
+        .agg(
+            *[
+                F.min(F.when((F.col("quartile") == q) & (F.col("_cum") >= F.col("rank")), F.col("value"))).alias(q)
+                for q in ("q25", "q50", "q75")
+            ]
+        )
     )
     return (
-        _moments(clean, columns)
+        moments.join(F.broadcast(spread), "column_name", "left")
         .join(F.broadcast(quartiles), "column_name", "left")
-        .select("column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max")
+        .select(
+            "column_name",
+            "count",
+            "mean",
+            F.when(F.col("count") > 1, F.sqrt(F.col("_ss") / (F.col("count") - 1))).alias("stddev"),
+            "min",
+            "q25",
+            "q50",
+            "q75",
+            "max",
+        )
     )
 
 

@@ -364,7 +364,7 @@ def learning_curve(
     for i, size in enumerate(fold_sizes[:-1]):
         total += size
         bounds[i] = total
-    cuts = splitting.hash_cutoffs(hashed, "_h", "record_id", bounds)
+    cuts = {i: splitting.hash_cutoffs(hashed, "_h", "record_id", {None: k})[None] for i, k in bounds.items()}
     fold = F.lit(folds - 1)
     for i in reversed(range(folds - 1)):
         fold = F.when(splitting.at_or_below("_h", "record_id", cuts[i]), F.lit(i)).otherwise(fold)

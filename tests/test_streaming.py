@@ -71,3 +71,12 @@ def test_daily_arrivals_count_every_row(spark, scratch):
     got = {r["day"]: (r["rows"], r["records"], r["files"]) for r in counts.collect()}
     assert got[later(1).date()] == (3, 2, 1)
     assert sum(v[0] for v in got.values()) == 7
+
+
+def test_upsert_compaction_keeps_latest_versions(spark, scratch):
+    start = lambda s, src, t, c: jobs.start_upsert(s, src, t, c, compact_every=2)
+    table = run_in_steps(spark, scratch, start, jobs.read_current_table, stop_after={1, 2})
+    rows = {r["record_id"]: r for r in table.collect()}
+    assert rows[1]["base_salary"] == "N/A"
+    assert sorted(rows) == [1, 2, 3, 4]
+    assert len(table.collect()) == 4

@@ -137,52 +137,80 @@ def read_daily_arrivals(spark: SparkSession, table: str) -> DataFrame:
 
 
 # Keyed upsert: the latest delivered version of each record.
+#
+# The table is kept merge-on-read: each micro-batch appends only its own
+# latest rows per record_id as a delta (cost grows with the batch, not the
+# table), and every ``compact_every`` batches a compaction writes a new base
+# holding one row per record. A read takes the latest row per record_id over
+# the last base and the deltas committed after it. Commit markers are written
+# last, so a batch replayed after a failure rewrites the same folders.
 
 
-def _committed(spark: SparkSession, table: str, before: int) -> int | None:
+def _commits(spark: SparkSession, table: str, before: int) -> list[tuple[int, str]]:
     try:
-        commits = spark.read.json(f"{table}/_commits")
+        markers = spark.read.json(f"{table}/_commits")
     except Exception:
-        return None
+        return []
     # Marker folders are named batch=<id>, so the batch id is a partition column.
-    row = commits.filter(F.col("batch") < before).agg(F.max("batch").alias("b")).first()
-    return row["b"] if row else None
+    rows = markers.filter(F.col("batch") < before).select("batch", "kind").collect()
+    # A replayed batch appends its marker again; one of each is enough.
+    return sorted({(r["batch"], r["kind"]) for r in rows})
+
+
+def _live_parts(spark: SparkSession, table: str, before: int) -> tuple[int | None, list[int]]:
+    """The last committed base before ``before`` and the committed deltas after it."""
+    commits = _commits(spark, table, before)
+    bases = [b for b, kind in commits if kind == "base"]
+    base = bases[-1] if bases else None
+    deltas = [b for b, kind in commits if kind == "delta" and (base is None or b > base)]
+    return base, deltas
 
 
 def read_current_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The keyed table as of its last committed batch (optionally before batch ``before``)."""
-    batch = _committed(spark, table, 1 << 62 if before is None else before)
-    if batch is None:
+    base, deltas = _live_parts(spark, table, 1 << 62 if before is None else before)
+    paths = ([f"{table}/base/batch={base}"] if base is not None else []) + [
+        f"{table}/delta/batch={d}" for d in deltas
+    ]
+    if not paths:
         return None
-    return spark.read.parquet(f"{table}/batch={batch}")
+    parts = spark.read.parquet(*paths).select(*cleaning.RAW_COLUMNS)
+    return parts if len(paths) == 1 else cleaning.latest_versions(parts)
 
 
 def start_upsert(
-    spark: SparkSession, source: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
     """Merge arriving rows into a table holding each record_id's latest version.
 
-    Each batch writes a new version of the table under batch=<id> from the
-    last committed version and the batch's rows, then commits it. A replayed
-    batch reads the same earlier version and rewrites the same folder, so
-    restarts give the same table. A row older than the stored version of its
-    record loses, whatever order the rows arrive in.
+    A row older than the stored version of its record loses, whatever order
+    the rows arrive in; corrections replace every column, NULLs included.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
         incoming = cleaning.latest_versions(batch.select(*cleaning.RAW_COLUMNS))
-        previous = read_current_table(spark_b, table, before=batch_id)
-        merged = incoming if previous is None else cleaning.latest_versions(previous.unionByName(incoming))
-        merged.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
-        spark_b.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").json(
-            f"{table}/_commits/batch={batch_id}"
-        )
+        incoming.write.mode("overwrite").parquet(f"{table}/delta/batch={batch_id}")
+        _mark(spark_b, table, batch_id, "delta")
+        _, deltas = _live_parts(spark_b, table, batch_id + 1)
+        if len(deltas) >= compact_every:
+            current = read_current_table(spark_b, table, before=batch_id + 1)
+            current.write.mode("overwrite").parquet(f"{table}/base/batch={batch_id}")
+            _mark(spark_b, table, batch_id, "base")
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
+def _mark(spark: SparkSession, table: str, batch_id: int, kind: str) -> None:
+    spark.createDataFrame([(kind,)], "kind string").write.mode("append").json(f"{table}/_commits/batch={batch_id}")
+
+
 # Per-agency, per-year valid and at-risk counts with corrections applied.
 
 _VERSION_SCHEMA = "micros long, agency_name string, fiscal_year int, counted boolean, at_risk int"

@@ -133,7 +133,6 @@ def salary_estimator(params: SalaryModelParams = SalaryModelParams()) -> GBTRegr
         seed=params.seed,
         checkpointInterval=params.checkpoint_interval,
         lossType="squared",
-        cacheNodeIds=True,
     )
 
 

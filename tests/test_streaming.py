@@ -5,8 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import functions as F
-
 from tests.test_boundaries import RAW_SCHEMA, T0, raw_row
 from wagewise.streaming import jobs
 

@@ -20,8 +20,6 @@ from wagewise.operators import cleaning, encoding, evaluation, importance, model
 from wagewise.operators.summaries import with_constant
 from wagewise.session import fresh_path, work_path
 from wagewise.settings import (
-    RISK_CATEGORICAL,
-    RISK_NUMERIC,
     GateSettings,
     PayrollSettings,
     RiskModelParams,

@@ -22,13 +22,13 @@ def test_round_trip_odd_text(spark, scratch):
         raw_row(5, borough="line\nbreak"),
     ]
     df = spark.createDataFrame(rows, RAW_SCHEMA)
-    write_extract_csv(df, scratch, column_order=list(reversed(list(EXTRACT_HEADERS))))
-    back = read_extract_csv(spark, scratch)
+    write_extract_csv(df, f"{scratch}/csv", column_order=list(reversed(list(EXTRACT_HEADERS))))
+    back = read_extract_csv(spark, f"{scratch}/csv")
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
 def test_missing_header_column_is_rejected(spark, scratch):
     df = spark.createDataFrame([raw_row(1)], RAW_SCHEMA)
-    write_extract_csv(df, scratch, column_order=[c for c in EXTRACT_HEADERS if c != "ot_hours"])
+    write_extract_csv(df, f"{scratch}/csv", column_order=[c for c in EXTRACT_HEADERS if c != "ot_hours"])
     with pytest.raises(MissingColumnsError):
-        read_extract_csv(spark, scratch)
+        read_extract_csv(spark, f"{scratch}/csv")

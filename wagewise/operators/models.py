@@ -237,15 +237,16 @@ def importance_table(fitted: FittedModel, spark) -> DataFrame:
 
 
 def save_model(fitted: FittedModel, path: str) -> None:
-    """Store the whole pipeline, preprocessing included, and its slot names under ``path``."""
-    fitted.pipeline.write().overwrite().save(f"{path}/pipeline")
+    """Store the whole pipeline, preprocessing included, and its slot names under a new ``path``."""
+    fitted.pipeline.write().save(f"{path}/pipeline")
     spark = SparkSession.getActiveSession()
     slots = spark.createDataFrame(
         [(i, name, source) for i, (name, source) in enumerate(fitted.slots)],
         "slot int, feature string, source_column string",
     )
-    slots.coalesce(1).write.mode("overwrite").parquet(f"{path}/slots")
-    spark.createDataFrame([(fitted.name,)], "name string").write.mode("overwrite").json(f"{path}/done")
+    slots.coalesce(1).write.parquet(f"{path}/slots")
+    # Written last: a folder without it holds an unfinished save.
+    spark.createDataFrame([(fitted.name,)], "name string").coalesce(1).write.json(f"{path}/done")
 
 
 def load_model(path: str) -> FittedModel:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -158,20 +159,39 @@ def _training_partitions(df: DataFrame, min_rows_per_partition: int = 2_000) ->
     return df.repartition(max(1, min(cores, n // min_rows_per_partition)))
 
 
+def _store_root(spark: SparkSession, name: str, *settings) -> str:
+    return work_path(spark, "models", f"{name}-{_fingerprint(*settings)}")
+
+
+def stored_model(spark: SparkSession, root: str) -> str | None:
+    """The folder of a finished save under a model-store entry, if any."""
+    try:
+        done = spark.read.json(f"{root}/_done").select("path").collect()
+    except Exception:
+        return None
+    return min(r["path"] for r in done) if done else None
+
+
+def store_model(spark: SparkSession, fitted: models.FittedModel, root: str) -> str:
+    """Save into a new folder under ``root``, then append a marker naming it."""
+    path = f"{root}/{uuid.uuid4().hex}"
+    models.save_model(fitted, path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(f"{root}/_done")
+    return path
+
+
 def fitted_salary_model(
     spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams()
 ) -> tuple[models.FittedModel, DataFrame]:
     """The salary model fitted on training rows, from the store when present."""
     rows = salary_split(spark, folder)
-    path = work_path(spark, "models", f"salary-{_fingerprint(folder, params, SplitSettings(), _DEFAULT)}")
-    try:
-        return models.load_model(path), rows
-    except Exception:
-        pass
-    train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
-    fitted = models.train_salary_model(train, params)
-    train.unpersist()
-    models.save_model(fitted, path)
+    root = _store_root(spark, "salary", folder, params, SplitSettings(), _DEFAULT)
+    path = stored_model(spark, root)
+    if path is None:
+        train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
+        fitted = models.train_salary_model(train, params)
+        train.unpersist()
+        path = store_model(spark, fitted, root)
     # Score with the stored copy: a freshly fitted model keeps a training summary
     # that holds the session, which cannot travel to executors in every session.
     return models.load_model(path), rows
@@ -180,18 +200,16 @@ def fitted_salary_model(
 def fitted_risk_model(
     spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams()
 ) -> tuple[models.FittedModel, DataFrame, str]:
-    """The risk model fitted on training rows with the salary vocabulary; also its store path."""
+    """The risk model fitted on training rows with the salary vocabulary; also its stored folder."""
     rows = risk_split(spark, folder)
-    path = work_path(spark, "models", f"risk-{_fingerprint(folder, params, SplitSettings(), _DEFAULT)}")
-    try:
-        return models.load_model(path), rows, path
-    except Exception:
-        pass
-    vocab = salary_vocabulary(salary_features(spark, folder))
-    train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
-    fitted = models.train_risk_model(train, vocab, params)
-    train.unpersist()
-    models.save_model(fitted, path)
+    root = _store_root(spark, "risk", folder, params, SplitSettings(), _DEFAULT)
+    path = stored_model(spark, root)
+    if path is None:
+        vocab = salary_vocabulary(salary_features(spark, folder))
+        train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
+        fitted = models.train_risk_model(train, vocab, params)
+        train.unpersist()
+        path = store_model(spark, fitted, root)
     return models.load_model(path), rows, path
 
 
@@ -248,7 +266,7 @@ def write_salary_predictions(scored: DataFrame, path: str) -> None:
     out = scored.filter(F.col("split") == "test").select(
         "record_id", "actual", "predicted", (F.col("actual") - F.col("predicted")).alias("error")
     )
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def write_risk_predictions(scored: DataFrame, path: str) -> None:
@@ -259,14 +277,12 @@ def write_risk_predictions(scored: DataFrame, path: str) -> None:
         "probability",
         (F.col("actual") - F.col("predicted")).cast("int").alias("error"),
     )
-    out.write.mode("overwrite").option("header", True).csv(path)
+    out.write.option("header", True).csv(path)
 
 
 def write_importance(table: DataFrame, path: str) -> None:
     """The whole importance table, descending, as one CSV file with a header."""
-    table.coalesce(1).sortWithinPartitions(F.col("importance").desc(), "feature").write.mode(
-        "overwrite"
-    ).option("header", True).csv(path)
+    table.coalesce(1).sortWithinPartitions(F.col("importance").desc(), "feature").write.option("header", True).csv(path)
 
 
 def train_evaluate_salary(
@@ -305,7 +321,7 @@ def score_current_records(spark: SparkSession, folder: str, out: str | None = No
     stored = models.load_model(path)
     scores = models.score_risk(stored.pipeline, risk_features(spark, folder))
     out = out or fresh_path(spark, "risk-scores")
-    scores.write.mode("overwrite").parquet(out)
+    scores.write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -316,8 +332,8 @@ def salary_diagnostics(spark: SparkSession, folder: str, out: str | None = None)
     scored = checkpointed(_scored_salary(fitted, rows.filter(F.col("split") == "test")))
     importance.top_features(
         models.importance_table(fitted, spark).withColumn("run_id", F.lit(0).cast("bigint"))
-    ).write.mode("overwrite").parquet(f"{out}/top_features")
-    evaluation.residual_histogram(scored).write.mode("overwrite").parquet(f"{out}/residual_histogram")
+    ).write.parquet(f"{out}/top_features")
+    evaluation.residual_histogram(scored).write.parquet(f"{out}/residual_histogram")
     pairs = evaluation.actual_vs_predicted(scored)
     return pairs.withColumn("residual", F.col("actual") - F.col("predicted"))
 
@@ -329,9 +345,9 @@ def risk_diagnostics(spark: SparkSession, folder: str, out: str | None = None) -
     scored = checkpointed(_scored_risk(fitted, rows.filter(F.col("split") == "test")))
     importance.top_features(
         models.importance_table(fitted, spark).withColumn("run_id", F.lit(0).cast("bigint"))
-    ).write.mode("overwrite").parquet(f"{out}/top_features")
-    evaluation.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out}/confusion_matrix")
-    evaluation.roc_curve(scored).write.mode("overwrite").parquet(f"{out}/roc_curve")
+    ).write.parquet(f"{out}/top_features")
+    evaluation.confusion_matrix(scored).write.parquet(f"{out}/confusion_matrix")
+    evaluation.roc_curve(scored).write.parquet(f"{out}/roc_curve")
     return with_constant(evaluation.roc_auc(scored), evaluation.classification_metrics(scored))
 
 

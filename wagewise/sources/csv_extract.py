@@ -64,7 +64,7 @@ def write_extract_csv(df: DataFrame, path: str, column_order: list[str] | None =
             for c in order
         ]
     )
-    writer = out.write.mode("overwrite")
+    writer = out.write
     for key, value in _CSV_OPTIONS.items():
         if key not in ("timestampFormat", "nullValue"):
             writer = writer.option(key, value)

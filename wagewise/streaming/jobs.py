@@ -3,8 +3,10 @@
 Every job reads extract files from a folder with a declared schema and keeps
 its progress in a checkpoint folder, so a stopped job resumes where it left
 off: files already committed are not read again, and sinks are either
-Spark's exactly-once file sink or ``foreachBatch`` writers keyed by batch id,
-which a replayed batch overwrites rather than repeats.
+Spark's exactly-once file sink or ``foreachBatch`` writers that put each
+attempt at a batch in a new folder and then append a commit marker naming
+it. Readers follow the markers, taking one attempt per batch, so a batch
+replayed after a failure is counted once and nothing is ever deleted.
 
 State lives in the state store, partitioned by key across the cluster:
 - ingestion keeps the (record_id, ingested_at) pairs seen, to drop copies;
@@ -18,6 +20,7 @@ of distinct keys. On a cluster, use the RocksDB state store provider.
 from __future__ import annotations
 
 import sys
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -91,6 +94,34 @@ def start_ingest(
     return _run(writer, available_now)
 
 
+# Commit markers: one JSON row (kind, path) per finished attempt, under _commits/batch=<id>.
+
+
+def _attempt(table: str, part: str, batch_id: int) -> str:
+    return f"{table}/{part}/batch={batch_id}/attempt={uuid.uuid4().hex}"
+
+
+def _commit(spark: SparkSession, table: str, batch_id: int, kind: str, path: str) -> None:
+    spark.createDataFrame([(kind, path)], "kind string, path string").coalesce(1).write.mode("append").json(
+        f"{table}/_commits/batch={batch_id}"
+    )
+
+
+def _committed(spark: SparkSession, table: str, before: int = 1 << 62) -> list[tuple[int, str, str]]:
+    """(batch, kind, path) of committed attempts before ``before``, one per batch and kind."""
+    try:
+        markers = spark.read.json(f"{table}/_commits")
+    except Exception:
+        return []
+    # Marker folders are named batch=<id>, so the batch id is a partition column.
+    rows = markers.filter(F.col("batch") < before).select("batch", "kind", "path").collect()
+    chosen: dict = {}
+    for r in rows:
+        key = (r["batch"], r["kind"])
+        chosen[key] = min(chosen.get(key, r["path"]), r["path"])
+    return sorted((b, k, path) for (b, k), path in chosen.items())
+
+
 # Rows, records and files arriving per UTC day.
 
 
@@ -112,10 +143,12 @@ def daily_arrival_counts(source: DataFrame) -> DataFrame:
 def start_daily_arrivals(
     spark: SparkSession, source: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the complete per-day counts; each batch writes them under epoch=<batch id>."""
+    """Keep the complete per-day counts; each batch writes the whole result as a new attempt."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/epoch={batch_id}")
+        path = _attempt(table, "counts", batch_id)
+        batch.write.parquet(path)
+        _commit(batch.sparkSession, table, batch_id, "counts", path)
 
     writer = (
         daily_arrival_counts(source)
@@ -128,9 +161,10 @@ def start_daily_arrivals(
 
 def read_daily_arrivals(spark: SparkSession, table: str) -> DataFrame:
     """The latest complete counts, one row per day."""
-    epochs = spark.read.parquet(table)
-    latest = epochs.agg(F.max("epoch").alias("epoch"))
-    current = epochs.join(F.broadcast(latest), "epoch")
+    commits = _committed(spark, table)
+    if not commits:
+        return spark.createDataFrame([], "day date, rows bigint, records bigint, files bigint")
+    current = spark.read.parquet(commits[-1][2])
     return current.groupBy("day").agg(
         *[F.sum(F.when(F.col("kind") == k, F.col("n"))).cast("bigint").alias(k) for k in ("rows", "records", "files")]
     )
@@ -146,32 +180,19 @@ def read_daily_arrivals(spark: SparkSession, table: str) -> DataFrame:
 # last, so a batch replayed after a failure rewrites the same folders.
 
 
-def _commits(spark: SparkSession, table: str, before: int) -> list[tuple[int, str]]:
-    try:
-        markers = spark.read.json(f"{table}/_commits")
-    except Exception:
-        return []
-    # Marker folders are named batch=<id>, so the batch id is a partition column.
-    rows = markers.filter(F.col("batch") < before).select("batch", "kind").collect()
-    # A replayed batch appends its marker again; one of each is enough.
-    return sorted({(r["batch"], r["kind"]) for r in rows})
-
-
-def _live_parts(spark: SparkSession, table: str, before: int) -> tuple[int | None, list[int]]:
+def _live_parts(spark: SparkSession, table: str, before: int) -> tuple[str | None, list[str]]:
     """The last committed base before ``before`` and the committed deltas after it."""
-    commits = _commits(spark, table, before)
-    bases = [b for b, kind in commits if kind == "base"]
-    base = bases[-1] if bases else None
-    deltas = [b for b, kind in commits if kind == "delta" and (base is None or b > base)]
+    commits = _committed(spark, table, before)
+    bases = [(b, path) for b, kind, path in commits if kind == "base"]
+    base_batch, base = bases[-1] if bases else (None, None)
+    deltas = [path for b, kind, path in commits if kind == "delta" and (base_batch is None or b > base_batch)]
     return base, deltas
 
 
 def read_current_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
     """The keyed table as of its last committed batch (optionally before batch ``before``)."""
     base, deltas = _live_parts(spark, table, 1 << 62 if before is None else before)
-    paths = ([f"{table}/base/batch={base}"] if base is not None else []) + [
-        f"{table}/delta/batch={d}" for d in deltas
-    ]
+    paths = ([base] if base is not None else []) + deltas
     if not paths:
         return None
     parts = spark.read.parquet(*paths).select(*cleaning.RAW_COLUMNS)
@@ -195,22 +216,19 @@ def start_upsert(
     def merge(batch: DataFrame, batch_id: int) -> None:
         spark_b = batch.sparkSession
         incoming = cleaning.latest_versions(batch.select(*cleaning.RAW_COLUMNS))
-        incoming.write.mode("overwrite").parquet(f"{table}/delta/batch={batch_id}")
-        _mark(spark_b, table, batch_id, "delta")
+        delta = _attempt(table, "delta", batch_id)
+        incoming.write.parquet(delta)
+        _commit(spark_b, table, batch_id, "delta", delta)
         _, deltas = _live_parts(spark_b, table, batch_id + 1)
         if len(deltas) >= compact_every:
-            current = read_current_table(spark_b, table, before=batch_id + 1)
-            current.write.mode("overwrite").parquet(f"{table}/base/batch={batch_id}")
-            _mark(spark_b, table, batch_id, "base")
+            base = _attempt(table, "base", batch_id)
+            read_current_table(spark_b, table, before=batch_id + 1).write.parquet(base)
+            _commit(spark_b, table, batch_id, "base", base)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
-def _mark(spark: SparkSession, table: str, batch_id: int, kind: str) -> None:
-    spark.createDataFrame([(kind,)], "kind string").write.mode("append").json(f"{table}/_commits/batch={batch_id}")
-
-
 # Per-agency, per-year valid and at-risk counts with corrections applied.
 
 _VERSION_SCHEMA = "micros long, agency_name string, fiscal_year int, counted boolean, at_risk int"
@@ -259,7 +277,7 @@ def _apply_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
 def start_risk_counts(
     spark: SparkSession, source: DataFrame, table: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Keep per-record state and append per-batch count changes under batch=<id>."""
+    """Keep per-record state and write each batch's count changes as a committed attempt."""
     # Ship the per-record function by value, so executors need not have this package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     deltas = (
@@ -274,7 +292,9 @@ def start_risk_counts(
         summed = batch.groupBy("agency_name", "fiscal_year").agg(
             F.sum("dn").alias("dn"), F.sum("dat").alias("dat")
         )
-        summed.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        path = _attempt(table, "changes", batch_id)
+        summed.write.parquet(path)
+        _commit(batch.sparkSession, table, batch_id, "changes", path)
 
     writer = deltas.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -282,7 +302,10 @@ def start_risk_counts(
 
 def read_risk_counts(spark: SparkSession, table: str) -> DataFrame:
     """Current counts: the sum of all committed batch changes, groups with rows only."""
-    changes = spark.read.parquet(table)
+    paths = [path for _, _, path in _committed(spark, table)]
+    if not paths:
+        return spark.createDataFrame([], "agency_name string, fiscal_year int, n bigint, at_risk_rows bigint")
+    changes = spark.read.parquet(*paths)
     totals = changes.groupBy("agency_name", "fiscal_year").agg(
         F.sum("dn").cast("bigint").alias("n"), F.sum("dat").cast("bigint").alias("at_risk_rows")
     )

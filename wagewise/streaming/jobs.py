@@ -51,8 +51,23 @@ def extract_stream(
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
-    query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _run(writer, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query with ``state_partitions`` state-store partitions (default: the cluster's cores).
+
+    A stateful query keeps the partition count of its first start in its
+    checkpoint, so this only matters the first time; the session setting is
+    restored once the query has started.
+    """
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(_PARTITIONS)
+    spark.conf.set(_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
+    try:
+        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
+    finally:
+        spark.conf.set(_PARTITIONS, previous)
     if available_now:
         query.awaitTermination()
     return query

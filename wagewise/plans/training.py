@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wagewise.operators import cleaning, encoding, evaluation, importance, models, splitting
 from wagewise.operators.summaries import with_constant
-from wagewise.session import fresh_path, work_path
+from wagewise.session import fresh_path, known_missing, work_path
 from wagewise.settings import (
     GateSettings,
     PayrollSettings,
@@ -165,6 +165,8 @@ def _store_root(spark: SparkSession, name: str, *settings) -> str:
 
 def stored_model(spark: SparkSession, root: str) -> str | None:
     """The folder of a finished save under a model-store entry, if any."""
+    if known_missing(f"{root}/_done"):
+        return None
     try:
         done = spark.read.json(f"{root}/_done").select("path").collect()
     except Exception:

@@ -41,9 +41,11 @@ def fresh_path(spark: SparkSession, name: str) -> str:
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_exists(path: str) -> bool:
-    return is_local_path(path) and os.path.exists(path.removeprefix("file:"))
+def known_missing(path: str) -> bool:
+    """True when ``path`` is on the local file system and absent.
+
+    Remote paths are not listed here; callers try to read them instead.
+    """
+    if "://" in path and not path.startswith("file:"):
+        return False
+    return not os.path.exists(path.removeprefix("file:"))

@@ -32,6 +32,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wagewise.functions import MONEY_COLUMNS, parse_amount, parse_start_date, utc_day
 from wagewise.operators import cleaning
+from wagewise.session import known_missing
 from wagewise.settings import PayrollSettings
 from wagewise.sources.tables import PAY_RECORDS_SCHEMA
 
@@ -124,6 +125,8 @@ def _commit(spark: SparkSession, table: str, batch_id: int, kind: str, path: str
 
 def _committed(spark: SparkSession, table: str, before: int = 1 << 62) -> list[tuple[int, str, str]]:
     """(batch, kind, path) of committed attempts before ``before``, one per batch and kind."""
+    if known_missing(f"{table}/_commits"):
+        return []
     try:
         markers = spark.read.json(f"{table}/_commits")
     except Exception:

@@ -84,9 +84,10 @@ def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
     cols = []
     for name, header in EXTRACT_HEADERS.items():
         c = F.col(f"`{header}`")
+        # Malformed text reads as NULL rather than failing the whole read.
         if name == "ingested_at":
-            c = F.to_timestamp(c, TIMESTAMP_FORMAT)
+            c = F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT))
         elif name in TYPES:
-            c = c.cast(TYPES[name])
+            c = c.try_cast(TYPES[name])
         cols.append(c.alias(name))
     return raw.select(*cols)

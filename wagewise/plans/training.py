@@ -126,15 +126,43 @@ def risk_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 # Splits.
 
 
+def stored_table(spark: SparkSession, root: str, build) -> DataFrame:
+    """The table stored under ``root`` if a finished write exists, else ``build()`` written there.
+
+    Each write goes to a new folder and a marker naming it is appended last, so
+    a failed write is never read and nothing is overwritten.
+    """
+    if not known_missing(f"{root}/_done"):
+        try:
+            done = spark.read.json(f"{root}/_done").select("path").collect()
+            if done:
+                return spark.read.parquet(min(r["path"] for r in done))
+        except Exception:
+            pass
+    path = f"{root}/{uuid.uuid4().hex}"
+    build().write.parquet(path)
+    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(f"{root}/_done")
+    return spark.read.parquet(path)
+
+
 def salary_split(spark: SparkSession, folder: str, split: SplitSettings = SplitSettings()) -> DataFrame:
-    """Salary feature rows with their split column, checkpointed."""
-    salary = checkpointed(salary_features(spark, folder))
-    return checkpointed(splitting.train_test_split(salary, settings=split))
+    """Salary feature rows with their split column, stored once per input and settings."""
+
+    def build() -> DataFrame:
+        salary = checkpointed(salary_features(spark, folder))
+        return splitting.train_test_split(salary, settings=split)
+
+    return stored_table(spark, work_path(spark, "splits", f"salary-{_fingerprint(folder, split, _DEFAULT)}"), build)
 
 
 def risk_split(spark: SparkSession, folder: str, split: SplitSettings = SplitSettings()) -> DataFrame:
-    risk = checkpointed(risk_features(spark, folder))
-    return checkpointed(splitting.stratified_split(risk, "at_risk", settings=split))
+    """Risk feature rows with their stratified split column, stored once per input and settings."""
+
+    def build() -> DataFrame:
+        risk = checkpointed(risk_features(spark, folder))
+        return splitting.stratified_split(risk, "at_risk", settings=split)
+
+    return stored_table(spark, work_path(spark, "splits", f"risk-{_fingerprint(folder, split, _DEFAULT)}"), build)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ record delivered many times costs one row per map task in the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewise.functions import utc_day
@@ -27,9 +27,11 @@ def delivery_audit(raw: DataFrame) -> DataFrame:
     """
     # Rows sharing record_id and ingested_at are copies, so this is one row per distinct row.
     distinct = raw.groupBy("record_id", "source_file", "ingested_at").agg(F.count(F.lit(1)).alias("copies"))
-    first_seen = F.min("ingested_at").over(Window.partitionBy("record_id"))
+    # Each record's first arrival, as an aggregate joined back: unlike a window over
+    # record_id, adaptive execution can split a record with very many deliveries.
+    first_seen = distinct.groupBy("record_id").agg(F.min("ingested_at").alias("record_first"))
     per_record = (
-        distinct.withColumn("record_first", first_seen)
+        distinct.join(first_seen, "record_id")
         .groupBy("source_file", "record_id")
         .agg(
             F.sum("copies").alias("rows"),

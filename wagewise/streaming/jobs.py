@@ -272,9 +272,20 @@ def _none_if_nan(v):
 
 
 def _apply_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replace a record's counted version when a later one arrives; emit -1/+1 deltas."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["micros"].idxmax()]
+    """Replace a record's counted version when a later one arrives; emit -1/+1 deltas.
+
+    A record's rows arrive in Arrow-sized chunks; only the newest row so far
+    is kept, so memory stays bounded however many copies a record has.
+    """
+    newest = None
+    for chunk in batches:
+        if len(chunk) == 0:
+            continue
+        row = chunk.iloc[int(chunk["micros"].to_numpy().argmax())]
+        if newest is None or row["micros"] > newest["micros"]:
+            newest = row
+    if newest is None:
+        return
     old = state.get if state.exists else None
     if old is not None and int(newest["micros"]) <= old[0]:
         return
@@ -283,11 +294,12 @@ def _apply_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) ->
         out.append((old[1], old[2], -1, -int(old[4])))
     year = _none_if_nan(newest["fiscal_year"])
     year = int(year) if year is not None else None
+    agency = _none_if_nan(newest["agency_name"])
     counted = bool(newest["counted"])
     at_risk = int(newest["at_risk"])
     if counted:
-        out.append((_none_if_nan(newest["agency_name"]), year, 1, at_risk))
-    state.update((int(newest["micros"]), _none_if_nan(newest["agency_name"]), year, counted, at_risk))
+        out.append((agency, year, 1, at_risk))
+    state.update((int(newest["micros"]), agency, year, counted, at_risk))
     if out:
         yield pd.DataFrame(out, columns=["agency_name", "fiscal_year", "dn", "dat"])
 

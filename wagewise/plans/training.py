@@ -33,7 +33,11 @@ _DEFAULT = PayrollSettings()
 
 
 def _fingerprint(folder: str, *extra) -> str:
-    """Identify a model's inputs: the pay_records files and the settings used."""
+    """Identify a model's inputs: the pay_records files and the settings used.
+
+    Local files count with their size and modification time; on remote
+    storage the table's file list stands in for its content.
+    """
     parts = [os.path.abspath(folder) if "://" not in folder else folder, *map(repr, extra)]
     path = table_path(folder, "pay_records")
     if os.path.exists(path):
@@ -41,6 +45,8 @@ def _fingerprint(folder: str, *extra) -> str:
             for f in sorted(files):
                 st = os.stat(os.path.join(root, f))
                 parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
+    elif "://" in path:
+        parts += sorted(SparkSession.getActiveSession().read.parquet(path).inputFiles())
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 

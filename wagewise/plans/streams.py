@@ -23,24 +23,28 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def ingest_pay_stream(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+    """Stream extract rows into an append-only typed table, copies dropped."""
     table, checkpoint = _paths(spark, "ingest")
     jobs.start_ingest(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
     return spark.read.parquet(table)
 
 
 def daily_arrivals(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+    """Stream extract rows into counts of rows, records and files per arrival day."""
     table, checkpoint = _paths(spark, "daily-arrivals")
     jobs.start_daily_arrivals(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
     return jobs.read_daily_arrivals(spark, table)
 
 
 def upsert_current_records(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+    """Stream extract rows into a table holding each record's latest version."""
     table, checkpoint = _paths(spark, "current-records")
     jobs.start_upsert(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
     return jobs.read_current_table(spark, table)
 
 
 def stream_risk_counts(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+    """Stream extract rows into per-agency, per-year valid and at-risk counts."""
     table, checkpoint = _paths(spark, "risk-counts")
     jobs.start_risk_counts(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
     return jobs.read_risk_counts(spark, table)

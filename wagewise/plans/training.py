@@ -63,14 +63,17 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
 
 
 def clean(spark: SparkSession, folder: str, settings: PayrollSettings = _DEFAULT) -> DataFrame:
+    """The clean table of a folder's pay records (lazy)."""
     return cleaning.clean_table(read_table(spark, folder, "pay_records"), settings)
 
 
 def salary_features(spark: SparkSession, folder: str, settings: PayrollSettings = _DEFAULT) -> DataFrame:
+    """The salary model's target and inputs from the clean table, incomplete rows dropped."""
     return cleaning.salary_features(clean(spark, folder, settings))
 
 
 def risk_features(spark: SparkSession, folder: str, settings: PayrollSettings = _DEFAULT) -> DataFrame:
+    """The risk model's label and inputs from the clean table, incomplete rows dropped."""
     return cleaning.risk_features(clean(spark, folder, settings))
 
 
@@ -87,16 +90,19 @@ def salary_vocabulary(salary: DataFrame, settings: PayrollSettings = _DEFAULT) -
 
 
 def top_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent agencies and titles of the salary feature table."""
     return encoding.top_categories(salary_features(spark, folder))
 
 
 def collapse_rare(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary feature rows with agencies and titles outside the vocabularies set to OTHER."""
     return encoding.collapse_rare(salary_features(spark, folder)).select(
         "record_id", "agency_name", "title_description"
     )
 
 
 def apply_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk feature rows with the salary table's vocabularies applied."""
     vocab = encoding.top_categories(salary_features(spark, folder))
     risk = risk_features(spark, folder)
     return encoding.collapse_to_vocabulary(risk, vocab, ("agency_name", "title_description")).select(
@@ -105,10 +111,12 @@ def apply_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    """The salary model's numeric inputs standardised by population deviation."""
     return encoding.standard_scale(salary_features(spark, folder))
 
 
 def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse dummy coding of the salary table's categories, first level dropped."""
     return encoding.one_hot_encode(encoding.collapse_rare(salary_features(spark, folder)))
 
 
@@ -172,10 +180,12 @@ def risk_split(spark: SparkSession, folder: str, split: SplitSettings = SplitSet
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary feature rows assigned to train or an exact-size test set."""
     return salary_split(spark, folder).select("record_id", "split")
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk feature rows split into train and test, keeping class proportions."""
     return risk_split(spark, folder).select("record_id", "at_risk", "split")
 
 
@@ -250,26 +260,31 @@ def fitted_risk_model(
 
 
 def train_salary_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-row predictions of the boosted salary model fitted on training rows."""
     fitted, rows = fitted_salary_model(spark, folder)
     return models.score_salary(fitted.pipeline, rows.filter(F.col("split") == "test"))
 
 
 def predict_salary(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary predictions for every salary feature row."""
     fitted, rows = fitted_salary_model(spark, folder)
     return models.score_salary(fitted.pipeline, rows)
 
 
 def train_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Test-row scores of the class-weighted risk forest fitted on training rows."""
     fitted, rows, _ = fitted_risk_model(spark, folder)
     return models.score_risk(fitted.pipeline, rows.filter(F.col("split") == "test"))
 
 
 def predict_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk probability and call for every risk feature row."""
     fitted, rows, _ = fitted_risk_model(spark, folder)
     return models.score_risk(fitted.pipeline, rows)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """Importance of every encoded feature of both fitted models."""
     salary, _ = fitted_salary_model(spark, folder)
     risk, _, _ = fitted_risk_model(spark, folder)
     return models.importance_table(salary, spark).unionByName(models.importance_table(risk, spark))
@@ -341,6 +356,7 @@ def train_evaluate_salary(
 def train_evaluate_risk(
     spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings()
 ) -> DataFrame:
+    """Fit, score once, evaluate and write predictions, importances and the model."""
     out = out or fresh_path(spark, "risk-job")
     fitted, rows, _ = fitted_risk_model(spark, folder)
     scored = checkpointed(_scored_risk(fitted, rows))
@@ -457,12 +473,14 @@ def learning_curve(
 
 
 def export_salary_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the exported salary test predictions with errors as CSV and read them back."""
     out = out or fresh_path(spark, "salary-predictions")
     write_salary_predictions(read_table(spark, folder, "salary_scores"), out)
     return read_prediction_csv(spark, out, "record_id bigint, actual double, predicted double, error double")
 
 
 def export_risk_predictions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the exported risk test predictions with errors as CSV and read them back."""
     out = out or fresh_path(spark, "risk-predictions")
     write_risk_predictions(read_table(spark, folder, "risk_scores"), out)
     return read_prediction_csv(
@@ -475,6 +493,7 @@ def read_prediction_csv(spark: SparkSession, path: str, schema: str) -> DataFram
 
 
 def export_importance(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write each run's importance table as CSV in position order and read it back."""
     out = out or fresh_path(spark, "importance")
     importance.export_importance(read_table(spark, folder, "feature_weights"), out)
     back = spark.read.option("header", True).schema(

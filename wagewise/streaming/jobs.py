@@ -10,7 +10,7 @@ replayed after a failure is counted once and nothing is ever deleted.
 
 State lives in the state store, partitioned by key across the cluster:
 - ingestion keeps the (record_id, ingested_at) pairs seen, to drop copies;
-- daily arrivals keep the (day, record_id) and (day, source_file) pairs;
+- daily arrivals keep the (day, record_id) and (day, source_file) pairs as one keyed set;
 - risk counts keep the current version of each record_id.
 No watermark is set, because rows may arrive any time after their fiscal
 year closes and every row must count; state therefore grows with the number
@@ -144,18 +144,25 @@ def _committed(spark: SparkSession, table: str, before: int = 1 << 62) -> list[t
 
 
 def daily_arrival_counts(source: DataFrame) -> DataFrame:
-    """Streaming counts per (day, kind): all rows, distinct records, distinct files."""
+    """Streaming counts per (day, kind): all rows, distinct records, distinct files.
+
+    Records and files are one deduplication over exploded (day, kind, key)
+    facts, so each micro-batch is read twice: once for the row counts, once
+    for the distinct keys.
+    """
     day = utc_day("ingested_at").alias("day")
     rows = source.select(day, F.lit("rows").alias("kind"))
-    records = (
-        source.select(day, "record_id").dropDuplicates(["day", "record_id"]).select("day", F.lit("records").alias("kind"))
-    )
-    files = (
-        source.select(day, "source_file")
-        .dropDuplicates(["day", "source_file"])
-        .select("day", F.lit("files").alias("kind"))
-    )
-    return rows.unionByName(records).unionByName(files).groupBy("day", "kind").agg(F.count(F.lit(1)).alias("n"))
+    facts = source.select(
+        day,
+        F.explode(
+            F.array(
+                F.struct(F.lit("records").alias("kind"), F.col("record_id").cast("string").alias("key")),
+                F.struct(F.lit("files").alias("kind"), F.col("source_file").alias("key")),
+            )
+        ).alias("fact"),
+    ).select("day", "fact.kind", "fact.key")
+    distinct = facts.dropDuplicates(["day", "kind", "key"]).select("day", "kind")
+    return rows.unionByName(distinct).groupBy("day", "kind").agg(F.count(F.lit(1)).alias("n"))
 
 
 def start_daily_arrivals(

@@ -50,3 +50,9 @@ def test_largest_remainder_shares(counts, total):
     assert sum(shares.values()) == total
     for g, c in counts.items():
         assert abs(shares[g] - total * c / n) < 1
+
+
+def test_empty_table_splits(spark):
+    df = spark.createDataFrame([], "record_id bigint, at_risk int")
+    assert train_test_split(df).count() == 0
+    assert stratified_split(df, "at_risk").count() == 0

@@ -127,7 +127,8 @@ def hash_cutoffs(
 ) -> dict:
     """Per group, the (hash, key) of the quota-th smallest row by (hash, key).
 
-    ``quotas`` maps group value (or None without groups) to k. Returns a dict
+    ``quotas`` maps group value (or None without groups) to k, or is a
+    function from the group sizes to that mapping. Returns a dict
     of group value to (hash, key) tuples, or None where k is 0. Each pass is
     one distributed count over 4096 hex-prefix ranges of the hash, for all
     groups at once; passes narrow a group's prefix until the range that
@@ -135,6 +136,16 @@ def hash_cutoffs(
     """
     group = F.lit(None) if group_col is None else F.col(group_col)
     rows = df.select(group.alias("_g"), hash_col, key_col)
+    if callable(quotas):
+        # Quotas that depend on group sizes come from the first prefix pass,
+        # whose counts sum to those sizes, so no separate count is needed.
+        first = rows.groupBy("_g", F.substring(hash_col, 1, 3).alias("_p")).count().collect()
+        sizes: dict = {}
+        for r in first:
+            sizes[r["_g"]] = sizes.get(r["_g"], 0) + r["count"]
+        quotas = quotas(sizes)
+    else:
+        first = None
     # Per group: (prefix so far, rank still to go inside it).
     pending = {g: ("", k) for g, k in quotas.items() if k > 0}
     result: dict = {g: None for g in quotas}
@@ -144,12 +155,15 @@ def hash_cutoffs(
         for g, (prefix, _) in pending.items():
             c = (F.col("_g").isNull() if g is None else F.col("_g") == F.lit(g)) & F.col(hash_col).startswith(prefix)
             cond = c if cond is None else cond | c
-        counts = (
-            rows.filter(cond)
-            .groupBy("_g", F.substring(hash_col, 1, depth).alias("_p"))
-            .count()
-            .collect()
-        )
+        if first is not None and depth == 3:
+            counts = [r for r in first if r["_g"] in pending]
+        else:
+            counts = (
+                rows.filter(cond)
+                .groupBy("_g", F.substring(hash_col, 1, depth).alias("_p"))
+                .count()
+                .collect()
+            )
         # At most 4096 (prefix, count) rows per pending group come back per pass.
         by_group: dict = {}
         for r in counts:

@@ -29,12 +29,14 @@ def holdout_size(n: int, fraction: float) -> int:
 def train_test_split(df: DataFrame, key: str = "record_id", settings: SplitSettings = _DEFAULT) -> DataFrame:
     """Add split = 'test' for exactly ceil(fraction x n) rows, else 'train'.
 
-    Runs a count and one or more small aggregation passes; cache ``df`` first
-    when it is expensive to recompute.
+    Runs one or more small aggregation passes over ``df`` (the first also
+    gives its size); materialise ``df`` first when it is expensive to recompute.
     """
     hashed = df.withColumn("_h", md5_rank_key(settings.seed, F.col(key)))
-    n = hashed.count()
-    cut = hash_cutoffs(hashed, "_h", key, {None: holdout_size(n, settings.test_fraction)})[None]
+    cuts = hash_cutoffs(
+        hashed, "_h", key, lambda sizes: {None: holdout_size(sizes.get(None, 0), settings.test_fraction)}
+    )
+    cut = cuts.get(None)
     return hashed.withColumn(
         "split", F.when(at_or_below("_h", key, cut), F.lit("test")).otherwise(F.lit("train"))
     ).drop("_h")
@@ -49,9 +51,10 @@ def stratified_split(
     so each is within 1 of its exact share and they sum to the test size.
     """
     hashed = df.withColumn("_h", md5_rank_key(settings.seed, F.col(key)))
-    counts = {r[label]: r["count"] for r in hashed.groupBy(label).count().collect()}
-    total = holdout_size(sum(counts.values()), settings.test_fraction)
-    quotas = largest_remainder(total, counts)
+
+    def quotas(sizes: dict) -> dict:
+        return largest_remainder(holdout_size(sum(sizes.values()), settings.test_fraction), sizes)
+
     cuts = hash_cutoffs(hashed, "_h", key, quotas, group_col=label)
     is_test = F.lit(False)
     for value, cut in cuts.items():

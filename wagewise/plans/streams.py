@@ -7,16 +7,27 @@ folders resumes from its checkpoint.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wagewise.operators.cleaning import CLEAN_TABLE_SQL, CURRENT_ROWS_SQL, PARSED_RECORDS_SQL
 from wagewise.operators.deliveries import DAILY_ARRIVALS_SQL
 from wagewise.session import fresh_path
+from wagewise.sources.tables import table_path
 from wagewise.streaming import jobs
 
 PAY_RECORDS_FILES = "pay_records.parquet"
 
 
+def _source(spark: SparkSession, folder: str, files: str) -> DataFrame:
+    """The pay_records stream: a table folder's part files, or matching files of ``folder``."""
+    table = table_path(folder, "pay_records")
+    if "://" in folder or os.path.isdir(table):
+        return jobs.extract_stream(spark, table, "*.parquet")
+    return jobs.extract_stream(spark, folder, files)
+
+
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
     base = fresh_path(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
@@ -25,28 +36,28 @@ def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
 def ingest_pay_stream(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
     """Stream extract rows into an append-only typed table, copies dropped."""
     table, checkpoint = _paths(spark, "ingest")
-    jobs.start_ingest(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
+    jobs.start_ingest(spark, _source(spark, folder, files), table, checkpoint)
     return spark.read.parquet(table)
 
 
 def daily_arrivals(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
     """Stream extract rows into counts of rows, records and files per arrival day."""
     table, checkpoint = _paths(spark, "daily-arrivals")
-    jobs.start_daily_arrivals(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
+    jobs.start_daily_arrivals(spark, _source(spark, folder, files), table, checkpoint)
     return jobs.read_daily_arrivals(spark, table)
 
 
 def upsert_current_records(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
     """Stream extract rows into a table holding each record's latest version."""
     table, checkpoint = _paths(spark, "current-records")
-    jobs.start_upsert(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
+    jobs.start_upsert(spark, _source(spark, folder, files), table, checkpoint)
     return jobs.read_current_table(spark, table)
 
 
 def stream_risk_counts(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
     """Stream extract rows into per-agency, per-year valid and at-risk counts."""
     table, checkpoint = _paths(spark, "risk-counts")
-    jobs.start_risk_counts(spark, jobs.extract_stream(spark, folder, files), table, checkpoint)
+    jobs.start_risk_counts(spark, _source(spark, folder, files), table, checkpoint)
     return jobs.read_risk_counts(spark, table)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
 import zlib
@@ -185,3 +186,51 @@ def test_near_duplicate_groups(spark, folder, documents):
                 parent[b] = a
     rows = {r["doc_id"]: tuple(r)[1:] for r in queries.near_duplicate_groups(spark, folder).collect()}
     assert rows == {i: (len(own), root(i), root(i) == i) for i, own in sets.items()}
+
+
+def test_language_model_scores(spark, folder, documents):
+    def tokens(text: str) -> list[str]:
+        return [*re.findall(r"[^\x20\x09-\x0D]+", text.translate(ASCII_LOWER)), ""]
+
+    held = {i: zlib.crc32(str(i).encode()) % 7 == 2 for i, _ in documents}
+    counts = Counter(t for i, text in documents if not held[i] for t in tokens(text))
+    n = sum(counts.values())
+    rows = {r["doc_id"]: r for r in queries.language_model_scores(spark, folder).collect()}
+    total = Counter()
+    for i, text in documents:
+        words, r = tokens(text), rows[i]
+        base = sum(math.log10((counts[t] + 1) / (n + len(counts) + 1)) for t in words)
+        assert (r["held_out"], r["n_tokens"], r["train_tokens"]) == (held[i], len(words), n)
+        assert r["n_known"] == sum(t in counts for t in words)
+        assert r["base_score"] == pytest.approx(base, rel=1e-9)
+        assert r["score"] < 0
+        total["score", held[i]] += r["score"] / len(words)
+        total["base", held[i]] += base / len(words)
+    assert total["score", False] > total["base", False]
+
+
+def test_personal_data_spans(spark, folder, documents):
+    def luhn(digits: str) -> bool:
+        return sum(sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(reversed(digits))) % 10 == 0
+
+    def digits(s: str) -> str:
+        return re.sub("[^0-9]", "", s)
+
+    formats = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(int(x) <= 255 for x in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 16 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 8 <= len(digits(s)) <= 15),
+    }
+    rows = {r["doc_id"]: r for r in queries.personal_data_spans(spark, folder).collect()}
+    extra = 0
+    for i, text in documents:
+        spans = {k: [f"{k}:{m.start()}:{m.end()}" for m in re.finditer(p, text) if ok(m[0])] for k, (p, ok) in formats.items()}
+        base = [s for x in spans.values() for s in x]
+        r = rows[i]
+        assert [r[f"n_{k}"] for k in formats] == [len(x) for x in spans.values()]
+        assert r["base_sha256"] == sha(",".join(base))
+        found = [s for s in r["spans"].split(",") if s]
+        assert found[: len(base)] == base
+        extra += len(found) - len(base)
+    assert extra <= len(documents) // 100

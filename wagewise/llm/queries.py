@@ -11,7 +11,9 @@ from wagewise.llm import (
     line_dedup,
     near_duplicates,
     packing,
+    personal_data,
     quality,
+    scoring,
     secrets,
     sharding,
 )
@@ -80,3 +82,15 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and the one of each group to keep."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by a model of the documents outside the held-out seventh."""
+    found = scoring.score_texts(read_table(spark, folder, "documents"), _bucket(7) != 2)
+    return found.select("doc_id", (_bucket(7) == 2).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: known formats, and what stands where they usually stand."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents"))

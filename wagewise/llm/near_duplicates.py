@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewise.llm.texts import distinct_per_text, map_texts, mixed, shingles
+from wagewise.llm.texts import as_bytes, distinct_per_text, map_texts, mixed, shingles, slices
 from wagewise.session import fresh_path
 
 SHINGLE_WORDS = 5
@@ -31,6 +31,7 @@ BAND_SLOTS = 4
 # Bands of each round. Sets of exactly the threshold's likeness share none of the 32 once in 190,000 times.
 ROUNDS = ((0, 8), (8, 32))
 BLOCK_CLASSES = 256
+FILTER_BITS = 1 << 26
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _WHOLE = np.uint64(48)  # a slot's value: the step above this bit, the random part below
@@ -88,6 +89,32 @@ def sketch(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     return map_texts(docs, fields, start, id_column, text_column)
 
 
+def shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The sorted shingle hashes (``set``) of at least the texts whose id (``rep``) is in ``wanted``.
+
+    Texts stay where they are: a bit per hash of a wanted id, FILTER_BITS in all,
+    goes to every task. Ids that share a bit with a wanted one come along.
+    """
+    place = F.pmod(F.xxhash64("rep"), F.lit(FILTER_BITS))
+    table = wanted.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(
+        F.expr("bit_or(shiftleft(1L, int(place & 63)))").alias("bits")).toArrow()
+    filled = np.zeros(FILTER_BITS // 64, np.int64)
+    filled[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(filled)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((shared.value[at >> 6] >> (at & 63) & 1).astype(bool)))
+            for part, texts in slices(batch, as_bytes(batch.column(1))):
+                values, counts = distinct_per_text(*shingles(texts, SHINGLE_WORDS))
+                found = [x.tobytes() for x in np.split(values, np.cumsum(counts)[:-1])]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.binary())], ["rep", "set"])
+
+    kind = docs.schema["rep"].dataType.simpleString()
+    return docs.where("rep IS NOT NULL").select("rep", "text", place.alias("place")).mapInArrow(run, f"rep {kind}, set binary")
+
+
 def new_links(ids: list, sets: list[np.ndarray], components: list, blocks: list[int]) -> list[tuple]:
     """Links between given classes, enough to connect all that are connected.
 
@@ -216,17 +243,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         members.join(unconnected.select("bucket", "n"), "bucket").write.parquet(path)
         met = spark.read.parquet(path)
 
-        texts = docs.select(F.col(id_column).alias("rep"), F.col(text_column).alias("text")).join(
-            met.select("rep").distinct(), "rep", "left_semi")
-
-        def start():
-            def work(texts: list[bytes]) -> list:
-                values, counts = distinct_per_text(*shingles(texts, SHINGLE_WORDS))
-                return [[x.tobytes() for x in np.split(values, np.cumsum(counts)[:-1])]]
-
-            return work
-
-        sets = map_texts(texts, "set binary", start, "rep", "text")
+        sets = shingle_sets(docs.select(F.col(id_column).alias("rep"), F.col(text_column).alias("text")), met)
         n_blocks = F.ceil(F.col("n") / BLOCK_CLASSES).cast("int")
         placed = met.withColumn("block", F.pmod(F.xxhash64("rep"), n_blocks).cast("int")).withColumn(
             "other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))

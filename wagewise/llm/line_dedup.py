@@ -68,6 +68,9 @@ def keep_bitmaps(
         .groupBy("hash", "check").agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
+    path = fresh_path(spark, "repeated-lines")
+    repeated.write.parquet(path)  # as a table of its own, its join with a very common line can be split
+    repeated = spark.read.parquet(path)
     dropped = (
         hashes.join(repeated, ["hash", "check"]).where(~F.col("id").eqNullSafe(F.col("keeper")))
         .groupBy("id", "version").agg(F.max("n_lines").alias("n_lines"), F.sort_array(F.collect_set("position")).alias("dropped"))

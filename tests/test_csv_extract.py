@@ -23,7 +23,7 @@ def test_round_trip_odd_text(spark, scratch):
     ]
     df = spark.createDataFrame(rows, RAW_SCHEMA)
     write_extract_csv(df, f"{scratch}/csv", column_order=list(reversed(list(EXTRACT_HEADERS))))
-    back = read_extract_csv(spark, f"{scratch}/csv")
+    back = read_extract_csv(spark, f"{scratch}/csv", multi_line=True)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))
 
 
@@ -32,3 +32,11 @@ def test_missing_header_column_is_rejected(spark, scratch):
     write_extract_csv(df, f"{scratch}/csv", column_order=[c for c in EXTRACT_HEADERS if c != "ot_hours"])
     with pytest.raises(MissingColumnsError):
         read_extract_csv(spark, f"{scratch}/csv")
+
+
+def test_files_with_different_column_orders(spark, scratch):
+    df = spark.createDataFrame([raw_row(1), raw_row(2, borough="QUEENS")], RAW_SCHEMA).coalesce(1)
+    write_extract_csv(df.where("record_id = 1"), f"{scratch}/csv/a")
+    write_extract_csv(df.where("record_id = 2"), f"{scratch}/csv/b", column_order=list(reversed(list(EXTRACT_HEADERS))))
+    back = read_extract_csv(spark, f"{scratch}/csv/*")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, df.collect()))

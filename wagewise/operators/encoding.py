@@ -16,9 +16,6 @@ from wagewise.settings import SALARY_CATEGORICAL, SALARY_NUMERIC, PayrollSetting
 
 _DEFAULT = PayrollSettings()
 
-# Largest number of distinct levels a category column may bring into a model.
-MAX_LEVELS = 10_000
-
 
 def top_categories(
     features: DataFrame, limits: dict[str, int] | None = None, settings: PayrollSettings = _DEFAULT
@@ -114,13 +111,11 @@ def one_hot_encode(
 
 
 def category_levels(df: DataFrame, columns: tuple[str, ...]) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL levels of each column (bounded by MAX_LEVELS)."""
+    """Sorted distinct non-NULL levels of each column (one slot of the encoded vector each)."""
     long = df.select(*columns).unpivot([], list(columns), "column_name", "value").filter(
         F.col("value").isNotNull()
     )
-    rows = long.distinct().limit(MAX_LEVELS * len(columns) + 1).collect()
-    if len(rows) > MAX_LEVELS * len(columns):
-        raise ValueError("category columns have too many levels to encode")
+    rows = long.distinct().collect()
     levels: dict[str, list[str]] = {c: [] for c in columns}
     for r in rows:
         levels[r["column_name"]].append(r["value"])

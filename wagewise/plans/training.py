@@ -10,16 +10,17 @@ the stored model instead of refitting.
 from __future__ import annotations
 
 import hashlib
-import os
+import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wagewise.operators import cleaning, encoding, evaluation, importance, models, splitting
 from wagewise.operators.summaries import with_constant
-from wagewise.session import fresh_path, known_missing, work_path
+from wagewise.session import fresh_path, lasting_dir
 from wagewise.settings import (
     GateSettings,
     PayrollSettings,
@@ -27,29 +28,11 @@ from wagewise.settings import (
     SalaryModelParams,
     SplitSettings,
 )
-from wagewise.sources.tables import read_table, table_path
+from wagewise.sources.tables import read_table
 
 _DEFAULT = PayrollSettings()
 
 
-def _fingerprint(folder: str, *extra) -> str:
-    """Identify a model's inputs: the pay_records files and the settings used.
-
-    Local files count with their size and modification time; on remote
-    storage the table's file list stands in for its content.
-    """
-    parts = [os.path.abspath(folder) if "://" not in folder else folder, *map(repr, extra)]
-    path = table_path(folder, "pay_records")
-    if os.path.exists(path):
-        for root, _, files in os.walk(path) if os.path.isdir(path) else [("", [], [path])]:
-            for f in sorted(files):
-                st = os.stat(os.path.join(root, f))
-                parts.append(f"{f}:{st.st_size}:{int(st.st_mtime)}")
-    elif "://" in path:
-        parts += sorted(SparkSession.getActiveSession().read.parquet(path).inputFiles())
-    return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
-
-
 def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
@@ -140,43 +123,14 @@ def risk_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 # Splits.
 
 
-def stored_table(spark: SparkSession, root: str, build) -> DataFrame:
-    """The table stored under ``root`` if a finished write exists, else ``build()`` written there.
-
-    Each write goes to a new folder and a marker naming it is appended last, so
-    a failed write is never read and nothing is overwritten.
-    """
-    if not known_missing(f"{root}/_done"):
-        try:
-            done = spark.read.json(f"{root}/_done").select("path").collect()
-            if done:
-                return spark.read.parquet(min(r["path"] for r in done))
-        except Exception:
-            pass
-    path = f"{root}/{uuid.uuid4().hex}"
-    build().write.parquet(path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(f"{root}/_done")
-    return spark.read.parquet(path)
-
-
 def salary_split(spark: SparkSession, folder: str, split: SplitSettings = SplitSettings()) -> DataFrame:
-    """Salary feature rows with their split column, stored once per input and settings."""
-
-    def build() -> DataFrame:
-        salary = checkpointed(salary_features(spark, folder))
-        return splitting.train_test_split(salary, settings=split)
-
-    return stored_table(spark, work_path(spark, "splits", f"salary-{_fingerprint(folder, split, _DEFAULT)}"), build)
+    """The current salary feature rows with their split column."""
+    return splitting.train_test_split(checkpointed(salary_features(spark, folder)), settings=split)
 
 
 def risk_split(spark: SparkSession, folder: str, split: SplitSettings = SplitSettings()) -> DataFrame:
-    """Risk feature rows with their stratified split column, stored once per input and settings."""
-
-    def build() -> DataFrame:
-        risk = checkpointed(risk_features(spark, folder))
-        return splitting.stratified_split(risk, "at_risk", settings=split)
-
-    return stored_table(spark, work_path(spark, "splits", f"risk-{_fingerprint(folder, split, _DEFAULT)}"), build)
+    """The current risk feature rows with their stratified split column."""
+    return splitting.stratified_split(checkpointed(risk_features(spark, folder)), "at_risk", settings=split)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -192,76 +146,90 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 # Fitting, with a model store.
 
 
-def _training_partitions(df: DataFrame, min_rows_per_partition: int = 2_000) -> DataFrame:
-    """Spread training rows over the cluster's cores, but not thinner than a few thousand rows.
+def _training_partitions(df: DataFrame, rows_per_partition: int = 10_000) -> DataFrame:
+    """Training rows in partitions of bounded size, placed and ordered by record_id.
 
-    Tree learners run one small job per tree level, so many near-empty tasks
-    only add scheduling cost, while too few tasks leave cores idle.
+    Tree learners draw their samples per partition; this way a model depends on
+    the rows alone, not on how many cores fit it.
     """
-    n = df.count()
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(max(1, min(cores, n // min_rows_per_partition)))
+    return df.repartition(1 + df.count() // rows_per_partition, "record_id").sortWithinPartitions("record_id")
 
 
-def _store_root(spark: SparkSession, name: str, *settings) -> str:
-    return work_path(spark, "models", f"{name}-{_fingerprint(*settings)}")
+def model_folder(spark: SparkSession, name: str, folder: str, *settings) -> str:
+    """Where the models named ``name`` of a folder of tables are kept, for this session and later ones."""
+    key = hashlib.sha1("|".join([folder.rstrip("/"), *map(repr, settings)]).encode()).hexdigest()[:16]
+    return f"{lasting_dir(spark)}/wagewise/models/{name}-{key}"
 
 
-def stored_model(spark: SparkSession, root: str) -> str | None:
-    """The folder of a finished save under a model-store entry, if any."""
-    if known_missing(f"{root}/_done"):
-        return None
+def latest_model(spark: SparkSession, root: str) -> str | None:
+    """The folder of the last finished save under ``root``; None if there is none."""
     try:
-        done = spark.read.json(f"{root}/_done").select("path").collect()
-    except Exception:
+        saved = spark.read.schema("path string, saved_at double").json(f"{root}/saved")
+        return saved.agg(F.max_by("path", "saved_at")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
-    return min(r["path"] for r in done) if done else None
 
 
 def store_model(spark: SparkSession, fitted: models.FittedModel, root: str) -> str:
     """Save into a new folder under ``root``, then append a marker naming it."""
     path = f"{root}/{uuid.uuid4().hex}"
     models.save_model(fitted, path)
-    spark.createDataFrame([(path,)], "path string").coalesce(1).write.mode("append").json(f"{root}/_done")
+    marker = spark.createDataFrame([(path, time.time())], "path string, saved_at double")
+    marker.coalesce(1).write.mode("append").json(f"{root}/saved")
     return path
 
 
-def fitted_salary_model(
+def fit_salary_model(
     spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams()
 ) -> tuple[models.FittedModel, DataFrame]:
-    """The salary model fitted on training rows, from the store when present."""
+    """The salary model fitted on the current training rows, and all rows; the model is stored too."""
     rows = salary_split(spark, folder)
-    root = _store_root(spark, "salary", folder, params, SplitSettings(), _DEFAULT)
-    path = stored_model(spark, root)
+    train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
+    fitted = models.train_salary_model(train, params)
+    train.unpersist()
+    store_model(spark, fitted, model_folder(spark, "salary", folder, params))
+    return fitted, rows
+
+
+def fitted_salary_model(
+    spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams()
+) -> tuple[models.FittedModel, DataFrame]:
+    """The last stored salary model and the current rows; a model is fitted only if none is stored."""
+    path = latest_model(spark, model_folder(spark, "salary", folder, params))
     if path is None:
-        train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
-        fitted = models.train_salary_model(train, params)
-        train.unpersist()
-        path = store_model(spark, fitted, root)
-    # Score with the stored copy: a freshly fitted model keeps a training summary
-    # that holds the session, which cannot travel to executors in every session.
-    return models.load_model(path), rows
+        return fit_salary_model(spark, folder, params)
+    return models.load_model(path), salary_split(spark, folder)
 
 
-def fitted_risk_model(
+def fit_risk_model(
     spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams()
 ) -> tuple[models.FittedModel, DataFrame, str]:
-    """The risk model fitted on training rows with the salary vocabulary; also its stored folder."""
+    """The risk model fitted on the current training rows with the salary vocabulary, all rows, and its folder."""
     rows = risk_split(spark, folder)
-    root = _store_root(spark, "risk", folder, params, SplitSettings(), _DEFAULT)
-    path = stored_model(spark, root)
-    if path is None:
-        vocab = salary_vocabulary(salary_features(spark, folder))
-        train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
-        fitted = models.train_risk_model(train, vocab, params)
-        train.unpersist()
-        path = store_model(spark, fitted, root)
+    vocab = salary_vocabulary(salary_features(spark, folder))
+    train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
+    fitted = models.train_risk_model(train, vocab, params)
+    train.unpersist()
+    path = store_model(spark, fitted, model_folder(spark, "risk", folder, params))
+    # The stored copy scores: a fresh forest keeps a training summary that can't travel to executors.
     return models.load_model(path), rows, path
 
 
+def fitted_risk_model(
+    spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams()
+) -> tuple[models.FittedModel, DataFrame, str]:
+    """The last stored risk model, the current rows and the model's folder; fitted only if none is stored."""
+    path = latest_model(spark, model_folder(spark, "risk", folder, params))
+    if path is None:
+        return fit_risk_model(spark, folder, params)
+    return models.load_model(path), risk_split(spark, folder), path
+
+
 def train_salary_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test-row predictions of the boosted salary model fitted on training rows."""
-    fitted, rows = fitted_salary_model(spark, folder)
+    fitted, rows = fit_salary_model(spark, folder)
     return models.score_salary(fitted.pipeline, rows.filter(F.col("split") == "test"))
 
 
@@ -273,7 +241,7 @@ def predict_salary(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_risk_model(spark: SparkSession, folder: str) -> DataFrame:
     """Test-row scores of the class-weighted risk forest fitted on training rows."""
-    fitted, rows, _ = fitted_risk_model(spark, folder)
+    fitted, rows, _ = fit_risk_model(spark, folder)
     return models.score_risk(fitted.pipeline, rows.filter(F.col("split") == "test"))
 
 
@@ -292,7 +260,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score test rows with the in-memory model and with a saved-and-loaded copy."""
-    fitted, rows = fitted_salary_model(spark, folder)
+    fitted, rows = fit_salary_model(spark, folder)
     path = fresh_path(spark, "salary-model")
     models.save_model(fitted, path)
     loaded = models.load_model(path)
@@ -341,7 +309,7 @@ def train_evaluate_salary(
 ) -> DataFrame:
     """Fit, score once, evaluate, and write predictions, importances and the model."""
     out = out or fresh_path(spark, "salary-job")
-    fitted, rows = fitted_salary_model(spark, folder)
+    fitted, rows = fit_salary_model(spark, folder)
     scored = checkpointed(_scored_salary(fitted, rows))
     write_salary_predictions(scored, f"{out}/predictions")
     write_importance(models.importance_table(fitted, spark), f"{out}/importance")
@@ -358,7 +326,7 @@ def train_evaluate_risk(
 ) -> DataFrame:
     """Fit, score once, evaluate and write predictions, importances and the model."""
     out = out or fresh_path(spark, "risk-job")
-    fitted, rows, _ = fitted_risk_model(spark, folder)
+    fitted, rows, _ = fit_risk_model(spark, folder)
     scored = checkpointed(_scored_risk(fitted, rows))
     write_risk_predictions(scored, f"{out}/predictions")
     write_importance(models.importance_table(fitted, spark), f"{out}/importance")
@@ -367,11 +335,12 @@ def train_evaluate_risk(
     return metrics.withColumn("passed", F.col("recall") >= gates.min_recall)
 
 
-def score_current_records(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Score every current analysed-year record with the stored risk model and write the scores."""
-    _, _, path = fitted_risk_model(spark, folder)
-    stored = models.load_model(path)
-    scores = models.score_risk(stored.pipeline, risk_features(spark, folder))
+def score_current_records(
+    spark: SparkSession, folder: str, out: str | None = None, params: RiskModelParams = RiskModelParams()
+) -> DataFrame:
+    """Score every current analysed-year record with the last stored risk model and write the scores."""
+    path = latest_model(spark, model_folder(spark, "risk", folder, params)) or fit_risk_model(spark, folder, params)[2]
+    scores = models.score_risk(models.load_model(path).pipeline, risk_features(spark, folder))
     out = out or fresh_path(spark, "risk-scores")
     scores.write.parquet(out)
     return spark.read.parquet(out)

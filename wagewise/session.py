@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get(_CONF_KEY, None)
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"set {_CONF_KEY} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="wagewise-")
         log.warning("%s is unset; using local folder %s", _CONF_KEY, path)
     if not sc.getCheckpointDir():
@@ -31,6 +33,14 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession) -> str:
+    """The folder named in spark.checkpoint.dir itself, which later sessions find again.
+
+    Spark's checkpoint folder is a new one below it in every session.
+    """
+    return (spark.conf.get(_CONF_KEY, None) or shared_dir(spark)).rstrip("/")
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder."""
     return "/".join([shared_dir(spark), "wagewise", *parts])

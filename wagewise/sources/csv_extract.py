@@ -8,6 +8,9 @@ position, so files may list their columns in any order.
 
 from __future__ import annotations
 
+import functools
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +45,6 @@ _CSV_OPTIONS = {
     # a nullValue that never occurs in text keeps the two apart.
     "nullValue": "\u0001",
     "timestampFormat": TIMESTAMP_FORMAT,
-    "multiLine": "true",
     # Leading and trailing spaces are part of the delivered text.
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -71,16 +73,40 @@ def write_extract_csv(df: DataFrame, path: str, column_order: list[str] | None =
     writer.option("quoteAll", "false").csv(path)
 
 
-def read_extract_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read extract CSV files, check the header, and bind columns by name to typed columns."""
-    reader = spark.read.option("inferSchema", "false")
-    for key, value in _CSV_OPTIONS.items():
-        if key != "timestampFormat":
-            reader = reader.option(key, value)
-    raw = reader.csv(path)
-    missing = [h for h in EXTRACT_HEADERS.values() if h not in raw.columns]
-    if missing:
-        raise MissingColumnsError(f"extract header lacks columns: {missing}")
+def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The files under ``path``, those with the same header line together."""
+    names = list(EXTRACT_HEADERS.values())
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
+    fields = F.split(F.translate("value", '"\ufeff\r', ""), ",")
+    headers = lines.where(F.forall(F.array(*map(F.lit, names)), lambda n: F.array_contains(fields, n))).distinct().collect()
+    files = {row["file"]: row["value"] for row in headers}
+    lacking = [f["file"] for f in lines.select("file").distinct().collect() if f["file"] not in files]
+    if lacking:
+        raise MissingColumnsError(f"files without all extract columns in their header: {sorted(lacking)[:5]}")
+    groups: dict[str, list[str]] = {}
+    for file, header in sorted(files.items()):
+        groups.setdefault(header, []).append(unquote(file))
+    return list(groups.values())
+
+
+def read_extract_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """Read extract CSV files, each by its own header, into typed columns.
+
+    Files may list their columns in different orders. A file that lacks one is an
+    error. ``multi_line`` allows line breaks in quoted text; a file is then read
+    by one task.
+    """
+    parts = []
+    for files in _files_by_header(spark, path):
+        reader = spark.read.option("inferSchema", "false").option("multiLine", multi_line)
+        for key, value in _CSV_OPTIONS.items():
+            if key != "timestampFormat":
+                reader = reader.option(key, value)
+        parts.append(_typed(reader.csv(files)))
+    return functools.reduce(DataFrame.unionByName, parts)
+
+
+def _typed(raw: DataFrame) -> DataFrame:
     cols = []
     for name, header in EXTRACT_HEADERS.items():
         c = F.col(f"`{header}`")

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from tests.test_boundaries import RAW_SCHEMA, T0, raw_row
+from wagewise.plans import streams
 from wagewise.streaming import jobs
 
 
@@ -78,3 +81,32 @@ def test_upsert_compaction_keeps_latest_versions(spark, scratch):
     assert rows[1]["base_salary"] == "N/A"
     assert sorted(rows) == [1, 2, 3, 4]
     assert len(table.collect()) == 4
+
+
+def test_risk_counts_compact_and_read_faults_raise(spark, scratch):
+    start = lambda s, src, t, c: jobs.start_risk_counts(s, src, t, c, compact_every=2)
+    counts = run_in_steps(spark, scratch, start, jobs.read_risk_counts, stop_after={1, 2})
+    assert [tuple(r) for r in counts.collect()] == [("AGENCY A", 2024, 2, 1)]
+    assert os.path.isdir(f"{scratch}/table/base")
+
+
+def test_read_fault_is_no_empty_table(spark, scratch):
+    assert jobs.read_current_table(spark, f"{scratch}/absent") is None
+    os.makedirs(f"{scratch}/broken/_commits/batch=0")
+    with open(f"{scratch}/broken/_commits/batch=0/part-0.json.gz", "wb") as marker:
+        marker.write(b"not compressed")  # deliberately corrupted for the test
+    with pytest.raises(Exception, match="part-0"):
+        jobs.read_current_table(spark, f"{scratch}/broken")
+
+
+def test_job_with_a_target_resumes(spark, scratch):
+    src, target = f"{scratch}/src", f"{scratch}/target"
+    os.makedirs(src)
+    seen = []
+    for i, rows in enumerate(batches()):
+        spark.createDataFrame(rows, RAW_SCHEMA).coalesce(1).write.parquet(f"{scratch}/stage{i}")
+        part = next(f for f in os.listdir(f"{scratch}/stage{i}") if f.endswith(".parquet"))
+        os.link(f"{scratch}/stage{i}/{part}", f"{src}/part{i}.parquet")
+        seen.append(streams.upsert_current_records(spark, src, files="part*.parquet", target=target).count())
+    assert seen == [2, 3, 4]
+    assert len(os.listdir(f"{target}/table/delta")) == 3

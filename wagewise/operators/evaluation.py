@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewise.functions import round_half_away
-from wagewise.operators.ranking import order_bucket, range_offsets, running_totals
+from wagewise.operators.ranking import range_offsets, running_totals, with_even_ranges
 from wagewise.operators.summaries import with_constant
 from wagewise.settings import GateSettings
 
@@ -260,14 +260,12 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     tp and fp) are dropped. Scores are grouped per distinct value, then per
     order-preserving range; the collected range totals give each range its
     starting counts and the counts of the point just past its end, so
-    neighbours at range edges need no join. Three passes over the score
+    neighbours at range edges need no join. Four passes over the score
     counts, none of them a global sort.
     """
     spark = scores.sparkSession
     schema = "point int, threshold double, fpr double, tpr double"
-    counts = _score_counts(scores, F.col("probability").cast("double")).withColumn(
-        "_bucket", order_bucket(F.col("score"))
-    )
+    counts = with_even_ranges(_score_counts(scores, F.col("probability").cast("double")), "score")
     _, ordered = range_offsets(
         counts,
         ["pos", "neg"],
@@ -346,10 +344,13 @@ def roc_auc(scores: DataFrame) -> DataFrame:
     return _auc(_score_counts(scores, F.col("probability").cast("double")), scores)
 
 
-def approx_roc_auc(scores: DataFrame, bins: int = 100_000) -> DataFrame:
-    """AUC over scores rounded down to 1/bins; scores in [0, 1] give error below 1/bins-wide ties."""
-    binned = F.floor(F.col("probability").cast("double") * bins) / bins
-    return _auc(_score_counts(scores, binned), scores)
+def approx_roc_auc(scores: DataFrame, ranges: int = 1024) -> DataFrame:
+    """AUC with the scores of a range taken as ties; it is off by little more than 1/ranges at most.
+
+    Ranges hold about equally many rows, wherever the scores lie.
+    """
+    ranged = with_even_ranges(scores.filter(_in("test")), "probability", ranges)
+    return _auc(_score_counts(ranged, F.col("_bucket")), scores)
 
 
 def metric_comparison(regression: DataFrame, classification: DataFrame) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Running totals in a global order would normally need a window with no
 partition key, which moves every row into one task. Here each value falls
-in an order-preserving range, ``order_bucket``: a fixed log-scale grid, so
-no pass over the data is needed to draw it. Per-range totals are one small
-aggregate (at most groups x 67,171 rows, collected), their prefix sums give
-each range an offset, and the running total inside a range is an ordinary
-window partitioned by range. Every pass is distributed.
+in an order-preserving range. Within groups that is ``order_bucket``, a fixed
+log-scale grid that no pass over the data is needed to draw; for a whole table
+it is ``with_even_ranges``, whose ranges hold about equally many rows however
+close their values lie. Per-range totals are one small aggregate (at most
+groups x 67,171 rows, collected), their prefix sums give each range an offset,
+and the running total inside a range is an ordinary window partitioned by
+range. Every pass is distributed.
 
 Exact "first k rows by hash" selection uses the same idea on hash prefixes:
 count rows per prefix, find the prefix where the count crosses k, and refine
@@ -18,12 +20,15 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Ranges per doubling of magnitude; a range spans a factor of 2 ** (1 / 16), about 4.4%.
 RANGES_PER_OCTAVE = 16
+# Ranges of a whole table; up to twice as many, as edges have their own.
+EVEN_RANGES = 1024
 _LOG2_SHIFT = 1075  # log2 of the smallest positive double is -1074
 _MAX_RANGE = (1024 + _LOG2_SHIFT) * RANGES_PER_OCTAVE + 1
 
@@ -41,6 +46,23 @@ def order_bucket(c: Column) -> Column:
     return F.when(v == 0, F.lit(0)).when(v > 0, magnitude).otherwise(-magnitude).cast("int")
 
 
+def with_even_ranges(df: DataFrame, column: str, ranges: int = EVEN_RANGES) -> DataFrame:
+    """Add ``_bucket``, an integer range id that never decreases as ``column`` increases.
+
+    The edges are approximate quantiles. A value that is an edge has a range of
+    its own, so no other value shares a range with a very frequent one.
+    """
+    value = F.col(column).cast("double")
+    cuts = df.agg(F.percentile_approx(value, [i / ranges for i in range(1, ranges)], 10 * ranges)).first()[0] or []
+    edges = {e for c in cuts if c == c for e in (c, math.nextafter(c, math.inf))} - {-math.inf, math.inf}
+    if not edges:
+        return df.withColumn("_bucket", F.lit(0))
+    splits = [-math.inf, *sorted(edges), math.inf]
+    marked = df.withColumn("_value", value)
+    bucketizer = Bucketizer(splits=splits, inputCol="_value", outputCol="_range", handleInvalid="keep")
+    return bucketizer.transform(marked).withColumn("_bucket", F.col("_range").cast("int")).drop("_value", "_range")
+
+
 def _sum_type(df: DataFrame, column: str) -> T.DataType:
     kind = df.schema[column].dataType
     return T.LongType() if isinstance(kind, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)) else T.DoubleType()
@@ -94,15 +116,16 @@ def running_totals(
     """Add ``<c>_cum`` = sum of ``c`` over all rows up to and including this one.
 
     Rows are ordered by ``order_col`` within each group; ``df`` should hold one
-    row per distinct order value (ties would be split arbitrarily). Runs one
-    small aggregate eagerly (the per-range totals) and returns a lazy plan
-    that reads ``df`` once more.
+    row per distinct order value (ties would be split arbitrarily). Runs small
+    aggregates eagerly (the range edges of a whole table, and the per-range
+    totals) and returns a lazy plan that reads ``df`` once more.
     """
     added = not groups
     if added:
-        df = df.withColumn("_all", F.lit(0))
+        keyed = with_even_ranges(df, order_col).withColumn("_all", F.lit(0))
+    else:
+        keyed = df.withColumn("_bucket", order_bucket(F.col(order_col)))
     groups = list(groups or ["_all"])
-    keyed = df.withColumn("_bucket", order_bucket(F.col(order_col)))
     offsets, _ = range_offsets(keyed, sum_cols, groups, descending)
     order = F.col(order_col).desc() if descending else F.col(order_col).asc()
     within = Window.partitionBy(*groups, "_bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)

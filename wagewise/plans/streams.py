@@ -1,8 +1,8 @@
 """Streaming jobs run to completion over the extract files of a folder.
 
-Each run takes a new table and checkpoint folder under the shared folder and
-processes every file available now; running the same job again on the same
-folders resumes from its checkpoint.
+Each job processes every file available now. ``target`` names the folder of its
+table and checkpoint: a later call with the same one goes on where the last one
+ended. Without it, a run starts anew in a fresh folder under the shared one.
 """
 
 from __future__ import annotations
@@ -28,35 +28,43 @@ def _source(spark: SparkSession, folder: str, files: str) -> DataFrame:
     return jobs.extract_stream(spark, folder, files)
 
 
-def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    base = fresh_path(spark, name)
+def _paths(spark: SparkSession, name: str, target: str | None) -> tuple[str, str]:
+    base = target or fresh_path(spark, name)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def ingest_pay_stream(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+def ingest_pay_stream(
+    spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES, target: str | None = None
+) -> DataFrame:
     """Stream extract rows into an append-only typed table, copies dropped."""
-    table, checkpoint = _paths(spark, "ingest")
+    table, checkpoint = _paths(spark, "ingest", target)
     jobs.start_ingest(spark, _source(spark, folder, files), table, checkpoint)
     return spark.read.parquet(table)
 
 
-def daily_arrivals(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+def daily_arrivals(
+    spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES, target: str | None = None
+) -> DataFrame:
     """Stream extract rows into counts of rows, records and files per arrival day."""
-    table, checkpoint = _paths(spark, "daily-arrivals")
+    table, checkpoint = _paths(spark, "daily-arrivals", target)
     jobs.start_daily_arrivals(spark, _source(spark, folder, files), table, checkpoint)
     return jobs.read_daily_arrivals(spark, table)
 
 
-def upsert_current_records(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+def upsert_current_records(
+    spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES, target: str | None = None
+) -> DataFrame:
     """Stream extract rows into a table holding each record's latest version."""
-    table, checkpoint = _paths(spark, "current-records")
+    table, checkpoint = _paths(spark, "current-records", target)
     jobs.start_upsert(spark, _source(spark, folder, files), table, checkpoint)
     return jobs.read_current_table(spark, table)
 
 
-def stream_risk_counts(spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES) -> DataFrame:
+def stream_risk_counts(
+    spark: SparkSession, folder: str, files: str = PAY_RECORDS_FILES, target: str | None = None
+) -> DataFrame:
     """Stream extract rows into per-agency, per-year valid and at-risk counts."""
-    table, checkpoint = _paths(spark, "risk-counts")
+    table, checkpoint = _paths(spark, "risk-counts", target)
     jobs.start_risk_counts(spark, _source(spark, folder, files), table, checkpoint)
     return jobs.read_risk_counts(spark, table)
 

@@ -8,7 +8,6 @@ and set as the checkpoint folder, so the same code runs unchanged.
 from __future__ import annotations
 
 import logging
-import os
 import tempfile
 import uuid
 
@@ -49,13 +48,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder for one run's output."""
     return work_path(spark, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def known_missing(path: str) -> bool:
-    """True when ``path`` is on the local file system and absent.
-
-    Remote paths are not listed here; callers try to read them instead.
-    """
-    if "://" in path and not path.startswith("file:"):
-        return False
-    return not os.path.exists(path.removeprefix("file:"))

@@ -12,6 +12,8 @@ State lives in the state store, partitioned by key across the cluster:
 - ingestion keeps the (record_id, ingested_at) pairs seen, to drop copies;
 - daily arrivals keep the (day, record_id) and (day, source_file) pairs as one keyed set;
 - risk counts keep the current version of each record_id.
+A stateful query has as many state partitions for good as
+``spark.sql.shuffle.partitions`` says at its first start; size it for growth.
 No watermark is set, because rows may arrive any time after their fiscal
 year closes and every row must count; state therefore grows with the number
 of distinct keys. On a cluster, use the RocksDB state store provider.
@@ -19,20 +21,15 @@ of distinct keys. On a cluster, use the RocksDB state store provider.
 
 from __future__ import annotations
 
-import sys
 import uuid
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from wagewise.functions import MONEY_COLUMNS, parse_amount, parse_start_date, utc_day
 from wagewise.operators import cleaning
-from wagewise.session import known_missing
 from wagewise.settings import PayrollSettings
 from wagewise.sources.tables import PAY_RECORDS_SCHEMA
 
@@ -52,25 +49,11 @@ def extract_stream(
     return reader.parquet(folder)
 
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
-
-def _run(writer, available_now: bool, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query with ``state_partitions`` state-store partitions (default: the cluster's cores).
-
-    A stateful query keeps the partition count of its first start in its
-    checkpoint, so this only matters the first time; the session setting is
-    restored once the query has started.
-    """
-    spark = SparkSession.getActiveSession()
-    previous = spark.conf.get(_PARTITIONS)
-    spark.conf.set(_PARTITIONS, str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        query = writer.trigger(availableNow=True).start() if available_now else writer.start()
-    finally:
-        spark.conf.set(_PARTITIONS, previous)
-    if available_now:
-        query.awaitTermination()
+def _run(writer, available_now: bool) -> StreamingQuery:
+    if not available_now:
+        return writer.start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
     return query
 
 
@@ -124,20 +107,21 @@ def _commit(spark: SparkSession, table: str, batch_id: int, kind: str, path: str
 
 
 def _committed(spark: SparkSession, table: str, before: int = 1 << 62) -> list[tuple[int, str, str]]:
-    """(batch, kind, path) of committed attempts before ``before``, one per batch and kind."""
-    if known_missing(f"{table}/_commits"):
-        return []
+    """(batch, kind, path) of the committed attempts before ``before`` that still count, one per batch and kind.
+
+    Those are the last whole snapshot (a base or complete counts) and what came after it.
+    """
     try:
-        markers = spark.read.json(f"{table}/_commits")
-    except Exception:
+        markers = spark.read.schema("kind string, path string, batch bigint").json(f"{table}/_commits")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     # Marker folders are named batch=<id>, so the batch id is a partition column.
-    rows = markers.filter(F.col("batch") < before).select("batch", "kind", "path").collect()
-    chosen: dict = {}
-    for r in rows:
-        key = (r["batch"], r["kind"])
-        chosen[key] = min(chosen.get(key, r["path"]), r["path"])
-    return sorted((b, k, path) for (b, k), path in chosen.items())
+    markers = markers.filter(F.col("batch") < before)
+    whole = markers.filter(F.col("kind").isin("base", "counts")).agg(F.max("batch")).first()[0]
+    live = markers if whole is None else markers.filter(F.col("batch") >= whole)
+    return sorted(map(tuple, live.groupBy("batch", "kind").agg(F.min("path")).collect()))
 
 
 # Rows, records and files arriving per UTC day.
@@ -214,16 +198,34 @@ def _live_parts(spark: SparkSession, table: str, before: int) -> tuple[str | Non
     return base, deltas
 
 
-def read_current_table(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The keyed table as of its last committed batch (optionally before batch ``before``)."""
-    base, deltas = _live_parts(spark, table, 1 << 62 if before is None else before)
+def _latest_rows(spark: SparkSession, table: str, before: int = 1 << 62) -> DataFrame | None:
+    """The latest committed row per record_id; None before the first commit."""
+    base, deltas = _live_parts(spark, table, before)
     paths = ([base] if base is not None else []) + deltas
     if not paths:
         return None
-    parts = spark.read.parquet(*paths).select(*cleaning.RAW_COLUMNS)
+    parts = spark.read.parquet(*paths)
     return parts if len(paths) == 1 else cleaning.latest_versions(parts)
 
 
+def _append_latest(latest: DataFrame, table: str, batch_id: int, compact_every: int) -> None:
+    """Append a batch's latest rows, one per record_id, as a delta; write a new base when deltas pile up."""
+    spark = latest.sparkSession
+    delta = _attempt(table, "delta", batch_id)
+    latest.write.parquet(delta)
+    _commit(spark, table, batch_id, "delta", delta)
+    if len(_live_parts(spark, table, batch_id + 1)[1]) >= compact_every:
+        base = _attempt(table, "base", batch_id)
+        _latest_rows(spark, table, batch_id + 1).write.parquet(base)
+        _commit(spark, table, batch_id, "base", base)
+
+
+def read_current_table(spark: SparkSession, table: str, before: int = 1 << 62) -> DataFrame | None:
+    """The keyed table as of its last committed batch (optionally before batch ``before``)."""
+    rows = _latest_rows(spark, table, before)
+    return None if rows is None else rows.select(*cleaning.RAW_COLUMNS)
+
+
 def start_upsert(
     spark: SparkSession,
     source: DataFrame,
@@ -239,16 +241,7 @@ def start_upsert(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark_b = batch.sparkSession
-        incoming = cleaning.latest_versions(batch.select(*cleaning.RAW_COLUMNS))
-        delta = _attempt(table, "delta", batch_id)
-        incoming.write.parquet(delta)
-        _commit(spark_b, table, batch_id, "delta", delta)
-        _, deltas = _live_parts(spark_b, table, batch_id + 1)
-        if len(deltas) >= compact_every:
-            base = _attempt(table, "base", batch_id)
-            read_current_table(spark_b, table, before=batch_id + 1).write.parquet(base)
-            _commit(spark_b, table, batch_id, "base", base)
+        _append_latest(cleaning.latest_versions(batch.select(*cleaning.RAW_COLUMNS)), table, batch_id, compact_every)
 
     writer = source.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
@@ -256,17 +249,13 @@ def start_upsert(
 
 # Per-agency, per-year valid and at-risk counts with corrections applied.
 
-_VERSION_SCHEMA = "micros long, agency_name string, fiscal_year int, counted boolean, at_risk int"
-_DELTA_SCHEMA = "agency_name string, fiscal_year int, dn long, dat long"
-
-
 def record_versions(source: DataFrame, settings: PayrollSettings = _DEFAULT) -> DataFrame:
     """Each row reduced to what the counts need: arrival time, group, clean flag, risk flag."""
     parsed = cleaning.parsed_records(source, settings)
     counted = cleaning.in_analysed_years(settings) & cleaning.is_valid(settings)
     return parsed.select(
         "record_id",
-        F.unix_micros("ingested_at").alias("micros"),
+        "ingested_at",
         "agency_name",
         "fiscal_year",
         F.coalesce(counted, F.lit(False)).alias("counted"),
@@ -274,76 +263,35 @@ def record_versions(source: DataFrame, settings: PayrollSettings = _DEFAULT) ->
     )
 
 
-def _none_if_nan(v):
-    return None if v is None or (isinstance(v, float) and pd.isna(v)) else v
-
-
-def _apply_versions(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Replace a record's counted version when a later one arrives; emit -1/+1 deltas.
-
-    A record's rows arrive in Arrow-sized chunks; only the newest row so far
-    is kept, so memory stays bounded however many copies a record has.
-    """
-    newest = None
-    for chunk in batches:
-        if len(chunk) == 0:
-            continue
-        row = chunk.iloc[int(chunk["micros"].to_numpy().argmax())]
-        if newest is None or row["micros"] > newest["micros"]:
-            newest = row
-    if newest is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and int(newest["micros"]) <= old[0]:
-        return
-    out = []
-    if old is not None and old[3]:
-        out.append((old[1], old[2], -1, -int(old[4])))
-    year = _none_if_nan(newest["fiscal_year"])
-    year = int(year) if year is not None else None
-    agency = _none_if_nan(newest["agency_name"])
-    counted = bool(newest["counted"])
-    at_risk = int(newest["at_risk"])
-    if counted:
-        out.append((agency, year, 1, at_risk))
-    state.update((int(newest["micros"]), agency, year, counted, at_risk))
-    if out:
-        yield pd.DataFrame(out, columns=["agency_name", "fiscal_year", "dn", "dat"])
-
-
 def start_risk_counts(
-    spark: SparkSession, source: DataFrame, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession,
+    source: DataFrame,
+    table: str,
+    checkpoint: str,
+    available_now: bool = True,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Keep per-record state and write each batch's count changes as a committed attempt."""
-    # Ship the per-record function by value, so executors need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    deltas = (
-        record_versions(source)
-        .groupBy("record_id")
-        .applyInPandasWithState(
-            _apply_versions, _DELTA_SCHEMA, _VERSION_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+    """Keep each record's current version as state, and append those that a batch touches to a keyed table.
+
+    The counts are taken when the table is read, so a correction moves its record between them.
+    """
+    version = F.struct("agency_name", "fiscal_year", "counted", "at_risk")
+    current = record_versions(source).groupBy("record_id").agg(
+        F.max("ingested_at").alias("ingested_at"), F.max_by(version, "ingested_at").alias("version")
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        summed = batch.groupBy("agency_name", "fiscal_year").agg(
-            F.sum("dn").alias("dn"), F.sum("dat").alias("dat")
-        )
-        path = _attempt(table, "changes", batch_id)
-        summed.write.parquet(path)
-        _commit(batch.sparkSession, table, batch_id, "changes", path)
-
-    writer = deltas.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
+        _append_latest(batch, table, batch_id, compact_every)
+
+    writer = current.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _run(writer, available_now)
 
 
 def read_risk_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current counts: the sum of all committed batch changes, groups with rows only."""
-    paths = [path for _, _, path in _committed(spark, table)]
-    if not paths:
+    """Valid and at-risk records per agency and year, each record in its latest version."""
+    rows = _latest_rows(spark, table)
+    if rows is None:
         return spark.createDataFrame([], "agency_name string, fiscal_year int, n bigint, at_risk_rows bigint")
-    changes = spark.read.parquet(*paths)
-    totals = changes.groupBy("agency_name", "fiscal_year").agg(
-        F.sum("dn").cast("bigint").alias("n"), F.sum("dat").cast("bigint").alias("at_risk_rows")
+    return rows.select("version.*").filter("counted").groupBy("agency_name", "fiscal_year").agg(
+        F.count("*").alias("n"), F.sum("at_risk").cast("bigint").alias("at_risk_rows")
     )
-    return totals.filter(F.col("n") > 0)

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wagewise.operators import cleaning, encoding, evaluation, importance, models, splitting
+from wagewise.operators import cleaning, encoding, evaluation, importance, models, splitting, title_pay
 from wagewise.operators.summaries import with_constant
 from wagewise.session import fresh_path, lasting_dir
 from wagewise.settings import (
@@ -321,6 +321,28 @@ def train_evaluate_salary(
     )
 
 
+def train_evaluate_title_pay(
+    spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings()
+) -> DataFrame:
+    """Fit a salary model over all titles, evaluate it, and write its pay tables, the model and the scores."""
+    out = out or fresh_path(spark, "title-pay-job")
+    rows = checkpointed(salary_split(spark, folder))
+    train = rows.filter(F.col("split") == "train")
+    overall = train.agg(F.avg(F.col("base_salary").cast("double"))).first()[0] or 0.0
+    for column in title_pay.GROUPS:
+        title_pay.group_pay(train, column).write.parquet(f"{out}/pay/{column}")
+        rows = title_pay.with_group_pay(rows, spark.read.parquet(f"{out}/pay/{column}"), column, overall)
+    model = title_pay.fit_title_pay(rows)
+    model.write().save(f"{out}/model")
+    scored = model.transform(rows).select(
+        "record_id", "split", F.col("base_salary").cast("double").alias("actual"), "predicted")
+    scored.write.parquet(f"{out}/scores")
+    metrics = evaluation.regression_metrics(spark.read.parquet(f"{out}/scores"))
+    return with_constant(metrics.select("test_rmse", "test_mae"), evaluation.regression_gates(metrics, gates)).select(
+        "train_r2", "test_r2", "test_rmse", "test_mae", "r2_gap", "overfit", "passed"
+    )
+
+
 def train_evaluate_risk(
     spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings()
 ) -> DataFrame:

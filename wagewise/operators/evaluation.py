@@ -256,8 +256,8 @@ def threshold_table(scores: DataFrame) -> DataFrame:
 def roc_curve(scores: DataFrame) -> DataFrame:
     """ROC points from (0, 0) at +Infinity down through every distinct score.
 
-    Interior points lying exactly midway between their neighbours (in both
-    tp and fp) are dropped. Scores are grouped per distinct value, then per
+    Scores lying exactly midway between their neighbours (in both tp and fp)
+    are dropped, but for the highest and the lowest. Scores are grouped per distinct value, then per
     order-preserving range; the collected range totals give each range its
     starting counts and the counts of the point just past its end, so
     neighbours at range edges need no join. Four passes over the score
@@ -311,7 +311,8 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     midway = (2 * F.col("tp") == F.col("tp_prev") + F.col("tp_next")) & (
         2 * F.col("fp") == F.col("fp_prev") + F.col("fp_next")
     )
-    kept = linked.filter(F.col("tp_next").isNull() | ~midway).select("_bucket", "score", "tp", "fp")
+    highest = F.col("tp_prev") + F.col("fp_prev") == 0
+    kept = linked.filter(F.col("tp_next").isNull() | highest | ~midway).select("_bucket", "score", "tp", "fp")
     # Kept points per range, in descending score order, number the points.
     kept_rows = sorted(kept.groupBy("_bucket").count().collect(), key=lambda r: -r["_bucket"])
     numbering, before = [], 0
@@ -598,16 +599,14 @@ FROM c, tot GROUP BY P, N
 """
 
 ROC_CURVE_SQL = _SCORE_COUNTS_SQL + """,
-pts AS (
-  SELECT 'Infinity'::DOUBLE AS score, 0 AS tp, 0 AS fp UNION ALL SELECT score, tp, fp FROM c
-),
 o AS (
   SELECT *, lag(tp) OVER w AS tp_prev, lead(tp) OVER w AS tp_next,
          lag(fp) OVER w AS fp_prev, lead(fp) OVER w AS fp_next
-  FROM pts WINDOW w AS (ORDER BY score DESC)
+  FROM c WINDOW w AS (ORDER BY score DESC)
 ),
 k AS (
-  SELECT * FROM o
+  SELECT 'Infinity'::DOUBLE AS score, 0 AS tp, 0 AS fp
+  UNION ALL SELECT score, tp, fp FROM o
   WHERE tp_prev IS NULL OR tp_next IS NULL
      OR NOT (2 * tp = tp_prev + tp_next AND 2 * fp = fp_prev + fp_next)
 )

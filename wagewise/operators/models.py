@@ -167,11 +167,12 @@ def train_salary_model(
     params: SalaryModelParams = SalaryModelParams(),
     settings: PayrollSettings = _DEFAULT,
     vocabulary: dict[str, list[str]] | None = None,
+    spec: FeatureSpec = SALARY_SPEC,
 ) -> FittedModel:
-    """Fit preprocessing and boosted trees for base_salary on the training rows."""
-    prep = fit_preprocessing(train, SALARY_SPEC, vocabulary, settings)
+    """Fit preprocessing and boosted trees for the spec's salary column on the training rows."""
+    prep = fit_preprocessing(train, spec, vocabulary, settings)
     pre = preprocessing_model(train, prep)
-    data = pre.transform(train).select("features", F.col(SALARY_SPEC.label).cast("double").alias("label")).cache()
+    data = pre.transform(train).select("features", F.col(spec.label).cast("double").alias("label")).cache()
     gbt = salary_estimator(params).fit(data)
     data.unpersist()
     return FittedModel("salary", PipelineModel(stages=[*pre.stages, gbt]), prep.slots)

@@ -123,14 +123,20 @@ def risk_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 # Splits.
 
 
-def salary_split(spark: SparkSession, folder: str, split: SplitSettings = SplitSettings()) -> DataFrame:
-    """The current salary feature rows with their split column."""
-    return splitting.train_test_split(checkpointed(salary_features(spark, folder)), settings=split)
+def salary_split(
+    spark: SparkSession, folder: str, split: SplitSettings = SplitSettings(), table: DataFrame | None = None
+) -> DataFrame:
+    """The current salary feature rows with their split column; ``table`` is the clean table where it is stored."""
+    rows = salary_features(spark, folder) if table is None else cleaning.salary_features(table)
+    return splitting.train_test_split(checkpointed(rows), settings=split)
 
 
-def risk_split(spark: SparkSession, folder: str, split: SplitSettings = SplitSettings()) -> DataFrame:
-    """The current risk feature rows with their stratified split column."""
-    return splitting.stratified_split(checkpointed(risk_features(spark, folder)), "at_risk", settings=split)
+def risk_split(
+    spark: SparkSession, folder: str, split: SplitSettings = SplitSettings(), table: DataFrame | None = None
+) -> DataFrame:
+    """The current risk feature rows with their stratified split column; ``table`` as in ``salary_split``."""
+    rows = risk_features(spark, folder) if table is None else cleaning.risk_features(table)
+    return splitting.stratified_split(checkpointed(rows), "at_risk", settings=split)
 
 
 def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +152,7 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
 # Fitting, with a model store.
 
 
-def _training_partitions(df: DataFrame, rows_per_partition: int = 10_000) -> DataFrame:
+def training_partitions(df: DataFrame, rows_per_partition: int = 10_000) -> DataFrame:
     """Training rows in partitions of bounded size, placed and ordered by record_id.
 
     Tree learners draw their samples per partition; this way a model depends on
@@ -182,11 +188,11 @@ def store_model(spark: SparkSession, fitted: models.FittedModel, root: str) -> s
 
 
 def fit_salary_model(
-    spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams()
+    spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams(), table: DataFrame | None = None
 ) -> tuple[models.FittedModel, DataFrame]:
     """The salary model fitted on the current training rows, and all rows; the model is stored too."""
-    rows = salary_split(spark, folder)
-    train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
+    rows = salary_split(spark, folder, table=table)
+    train = training_partitions(rows.filter(F.col("split") == "train")).cache()
     fitted = models.train_salary_model(train, params)
     train.unpersist()
     store_model(spark, fitted, model_folder(spark, "salary", folder, params))
@@ -204,12 +210,12 @@ def fitted_salary_model(
 
 
 def fit_risk_model(
-    spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams()
+    spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams(), table: DataFrame | None = None
 ) -> tuple[models.FittedModel, DataFrame, str]:
     """The risk model fitted on the current training rows with the salary vocabulary, all rows, and its folder."""
-    rows = risk_split(spark, folder)
-    vocab = salary_vocabulary(salary_features(spark, folder))
-    train = _training_partitions(rows.filter(F.col("split") == "train")).cache()
+    rows = risk_split(spark, folder, table=table)
+    vocab = salary_vocabulary(salary_features(spark, folder) if table is None else cleaning.salary_features(table))
+    train = training_partitions(rows.filter(F.col("split") == "train")).cache()
     fitted = models.train_risk_model(train, vocab, params)
     train.unpersist()
     path = store_model(spark, fitted, model_folder(spark, "risk", folder, params))
@@ -305,11 +311,12 @@ def write_importance(table: DataFrame, path: str) -> None:
 
 
 def train_evaluate_salary(
-    spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings()
+    spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings(),
+    params: SalaryModelParams = SalaryModelParams(), table: DataFrame | None = None,
 ) -> DataFrame:
     """Fit, score once, evaluate, and write predictions, importances and the model."""
     out = out or fresh_path(spark, "salary-job")
-    fitted, rows = fit_salary_model(spark, folder)
+    fitted, rows = fit_salary_model(spark, folder, params, table)
     scored = checkpointed(_scored_salary(fitted, rows))
     write_salary_predictions(scored, f"{out}/predictions")
     write_importance(models.importance_table(fitted, spark), f"{out}/importance")
@@ -344,11 +351,12 @@ def train_evaluate_title_pay(
 
 
 def train_evaluate_risk(
-    spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings()
+    spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings(),
+    params: RiskModelParams = RiskModelParams(), table: DataFrame | None = None,
 ) -> DataFrame:
     """Fit, score once, evaluate and write predictions, importances and the model."""
     out = out or fresh_path(spark, "risk-job")
-    fitted, rows, _ = fit_risk_model(spark, folder)
+    fitted, rows, _ = fit_risk_model(spark, folder, params, table)
     scored = checkpointed(_scored_risk(fitted, rows))
     write_risk_predictions(scored, f"{out}/predictions")
     write_importance(models.importance_table(fitted, spark), f"{out}/importance")
@@ -435,7 +443,7 @@ def learning_curve(
         cut = splitting.hash_cutoffs(others, "_h", "record_id", {None: size})[None]
         train = others.filter(splitting.at_or_below("_h", "record_id", cut)).drop("_h", "fold")
         held = dealt.filter(F.col("fold") == i).drop("_h", "fold")
-        fitted = models.train_salary_model(_training_partitions(train).cache(), params)
+        fitted = models.train_salary_model(training_partitions(train).cache(), params)
         scored = models.score_salary(fitted.pipeline, train, keep=("record_id", "base_salary")).withColumn(
             "split", F.lit("train")
         ).unionByName(

@@ -36,6 +36,14 @@ class PayrollSettings:
     unknown_borough: str = "UNKNOWN"
 
 
+@dataclass(frozen=True)
+class AnnualPaySettings:
+    """What an hourly or daily rate is multiplied by to give a year's pay."""
+
+    hours_per_year: int = 2080
+    days_per_year: int = 260
+
+
 @dataclass(frozen=True)
 class SplitSettings:
     test_fraction: float = 0.2
@@ -113,6 +121,13 @@ class FeatureSpec:
 
 
 SALARY_SPEC = FeatureSpec(label="base_salary", numeric=SALARY_NUMERIC, categorical=SALARY_CATEGORICAL)
+ANNUAL_SPEC = FeatureSpec(label="annual_salary", numeric=SALARY_NUMERIC, categorical=SALARY_CATEGORICAL)
+# Titles as a number, their mean salary.
+FULL_TITLE_SPEC = FeatureSpec(
+    label="base_salary",
+    numeric=(*SALARY_NUMERIC, "title_description_pay"),
+    categorical=tuple(c for c in SALARY_CATEGORICAL if c != "title_description"),
+)
 RISK_SPEC = FeatureSpec(
     label="at_risk", numeric=RISK_NUMERIC, categorical=RISK_CATEGORICAL, excluded=RISK_LEAKY
 )

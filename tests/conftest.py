@@ -5,6 +5,7 @@ TEST_DATA_DIR names the folder holding sf0.001, sf0.01 and sf0.1.
 
 from __future__ import annotations
 
+import functools
 import os
 import tempfile
 
@@ -27,8 +28,9 @@ def sf01(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def spark():
+@functools.cache
+def _session() -> SparkSession:
+    """One session with one checkpoint folder, however many test folders use the fixture."""
     scratch = tempfile.mkdtemp(prefix="wagewise-test-")
     session = (
         SparkSession.builder.master("local[8]")
@@ -42,6 +44,12 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = _session()
     yield session
     session.stop()
 

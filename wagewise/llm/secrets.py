@@ -3,10 +3,12 @@
 Known formats are matched by pattern. Any other long token is put to a battery
 of tests against the alphabet of its inferred encoding: chi-squared uniformity,
 runs above and below the middle of the alphabet, and serial correlation. A token
-that passes as random draws may still be an ordinary name, the more so the
-shorter it is; so its p-value is the chance that an ordinary identifier of its
-length mixes letters and digits, or cases, as often. The false discovery rate over a text's
-tokens is held by the Benjamini-Hochberg rule, weighted by length.
+that passes as random draws may still be ordinary text, the more so the shorter
+it is. So its pairs of neighbouring characters are also tested against those of
+the corpus's own short tokens: the likelihood ratio of ordinary text to random
+draws bounds the chance that ordinary text looks so random, and is the token's
+p-value. The false discovery rate over a text's tokens is held by the
+Benjamini-Hochberg rule, weighted by length.
 """
 
 from __future__ import annotations
@@ -14,17 +16,19 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wagewise.llm.texts import map_texts
+from wagewise.llm.texts import as_bytes, map_texts, slices
 
 MIN_RANDOM_CHARS = 20
 # Least p-value at which a token still passes as uniform random draws.
 UNIFORM_LEVEL = 0.01
 FALSE_DISCOVERY_RATE = 0.001
-# How often neighbours in ordinary identifiers differ in kind (small letter, capital, digit).
-ORDINARY_CHANGES = 0.12
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(
@@ -35,15 +39,29 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-]{%d,}" % MIN_RANDOM_CHARS)
 
 _ENCODINGS = {
+    "digits": "0123456789",
     "hex": "0123456789abcdef",
     "HEX": "0123456789ABCDEF",
+    "small": "abcdefghijklmnopqrstuvwxyz",
+    "capital": "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "base32": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     "lower": "0123456789abcdefghijklmnopqrstuvwxyz",
+    "upper": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
     "alphanumeric": "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz",
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "base64url": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 }
 _LETTER_SETS = {name: frozenset(letters) for name, letters in _ENCODINGS.items()}
+# Characters of tokens by number; 0 is whatever stands between tokens.
+_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
+_SIZE = len(_CHARACTERS) + 1
+_CODES = np.zeros(256, np.int64)
+_CODES[list(_CHARACTERS.encode())] = np.arange(1, _SIZE)
+
+
+def _alphabet(token: str) -> str | None:
+    """The characters of the token's inferred encoding."""
+    return next((_ENCODINGS[k] for k, s in _LETTER_SETS.items() if s.issuperset(token)), None)
 
 
 def _two_sided(z: float) -> float:
@@ -52,7 +70,7 @@ def _two_sided(z: float) -> float:
 
 def uniformity(token: str) -> float:
     """The least of the battery's p-values under uniform random draws from the inferred encoding, times their number."""
-    letters = next((_ENCODINGS[k] for k, s in _LETTER_SETS.items() if s.issuperset(token)), None)
+    letters = _alphabet(token)
     if letters is None:
         return 0.0
     n, size = len(token), len(letters)
@@ -71,36 +89,58 @@ def uniformity(token: str) -> float:
     return min(1.0, 3 * min(uneven, run_p, serial_p))
 
 
-def ordinary(token: str) -> float:
-    """The chance that an ordinary identifier of this length changes between kinds of characters as often."""
-    kinds = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in token]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    n = len(token) - 1
-    return sum(math.comb(n, k) * ORDINARY_CHANGES**k * (1 - ORDINARY_CHANGES) ** (n - k) for k in range(changes, n + 1)) \
-        if n <= 200 else _upper_tail(changes, n)
+def count_pairs(texts: list[bytes]) -> np.ndarray:
+    """How often each character follows each other one in tokens too short to be judged, their bounds included."""
+    codes = _CODES[np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)]
+    inside = np.concatenate([[False], codes > 0, [False]])
+    bounds = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2)
+    for a, b in bounds[bounds[:, 1] - bounds[:, 0] >= MIN_RANDOM_CHARS]:
+        codes[a:b] = 0
+    return np.bincount(codes[:-1] * _SIZE + codes[1:], minlength=_SIZE**2)
+
+
+def ordinary_pairs(docs: DataFrame, text_column: str = "text") -> np.ndarray:
+    """The logarithm of each character's chance after each other one, in the short tokens of all texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(_SIZE**2, np.int64)
+        for batch in batches:
+            for _, texts in slices(batch, as_bytes(batch.column(0))):
+                total += count_pairs(texts)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
+
+    counted = docs.select(text_column).mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n")).collect()
+    return log_chances(dict(map(tuple, counted)))
 
 
-def _upper_tail(changes: int, n: int) -> float:
-    mean = n * ORDINARY_CHANGES
-    return math.erfc((changes - mean) / math.sqrt(2 * mean * (1 - ORDINARY_CHANGES))) / 2
+def log_chances(counts: dict[int, int]) -> np.ndarray:
+    table = np.ones(_SIZE**2)
+    table[list(counts)] += list(counts.values())
+    table = table.reshape(_SIZE, _SIZE)
+    table[0, 0] = 0.5  # a token has a first character
+    return np.log(table / table.sum(1, keepdims=True))
 
 
-def random_tokens(text: str) -> list[tuple[int, int]]:
-    """Spans of tokens that look randomly generated."""
-    spans = [m.span() for m in _TOKEN.finditer(text)]
-    if not spans:
-        return []
-    mean_length = sum(b - a for a, b in spans) / len(spans)
+def ordinary(token: str, pairs: np.ndarray) -> float:
+    """At most the chance that a token of ordinary text looks as much like random draws, whatever the encoding.
+
+    Ordinary text makes a likelihood ratio of t against itself with a chance of 1 / t at most.
+    """
+    codes = _CODES[np.frombuffer(token.encode(), np.uint8)]
+    likely = pairs[0, codes[0]] + pairs[codes[:-1], codes[1:]].sum()
+    return len(_ENCODINGS) * math.exp(min(0.0, likely + len(token) * math.log(len(_alphabet(token) or _CHARACTERS))))
+
+
+def random_tokens(text: str, pairs: np.ndarray) -> list[tuple[int, int]]:
+    """Spans of tokens that look randomly generated, given the ``ordinary_pairs`` of the corpus."""
     tested = []
-    for a, b in spans:
-        token = text[a:b]
-        if token.isalpha() and (token[1:].islower() or token.isupper()):
-            continue  # a plain word: its characters never change kind
-        weighted = ordinary(token) * mean_length / (b - a)
-        if weighted <= FALSE_DISCOVERY_RATE and uniformity(token) >= UNIFORM_LEVEL:
-            tested.append((weighted, a, b))
+    for m in _TOKEN.finditer(text):
+        # A token's weight is its length over the mean one; mean length times number of tokens is the text's length at most.
+        weighted = ordinary(m[0], pairs) * len(text) / len(m[0])
+        if weighted <= FALSE_DISCOVERY_RATE * len(text) / MIN_RANDOM_CHARS and uniformity(m[0]) >= UNIFORM_LEVEL:
+            tested.append((weighted, *m.span()))
     tested.sort()
-    last = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERY_RATE * i / len(spans)), default=0)
+    last = max((i for i, (p, _, _) in enumerate(tested, 1) if p <= FALSE_DISCOVERY_RATE * i), default=0)
     return sorted((a, b) for _, a, b in tested[:last])
 
 
@@ -116,10 +156,10 @@ def known_secrets(text: str) -> list[tuple[int, int, str]]:
     return sorted(found)
 
 
-def scan(text: str) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
+def scan(text: str, pairs: np.ndarray) -> tuple[list[tuple[int, int, str]], list[tuple[int, int, str]]]:
     """(start, end, kind) of the known secrets, and of all: ``random`` ones that overlap no known one included."""
     known = [(a, b, KINDS[k]) for a, k, b in known_secrets(text)]
-    extra = [(a, b, "random") for a, b in random_tokens(text) if all(b <= x or a >= y for x, y, _ in known)]
+    extra = [(a, b, "random") for a, b in random_tokens(text, pairs) if all(b <= x or a >= y for x, y, _ in known)]
     return known, sorted(known + extra, key=lambda s: (s[0], (*KINDS, "random").index(s[2]))) if extra else known
 
 
@@ -127,8 +167,11 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """Per row: counts of the known formats, ``base_sha256`` over their spans, and all ``spans``.
 
     A span reads kind:start:end in code points, end exclusive; spans are joined
-    by commas in order of start. A null or empty text has none.
+    by commas in order of start. A null or empty text has none. What counts as
+    ordinary is learned from all texts first.
     """
+    pairs = ordinary_pairs(docs, text_column)
+
     def start():
         def listed(spans: list[tuple[int, int, str]]) -> str:
             return ",".join(f"{kind}:{a}:{b}" for a, b, kind in spans)
@@ -136,7 +179,7 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         def work(texts: list[bytes]) -> list[list]:
             rows = []
             for text in texts:
-                known, spans = scan(text.decode())
+                known, spans = scan(text.decode(), pairs)
                 kinds = [kind for _, _, kind in known]
                 rows.append((*map(kinds.count, KINDS), hashlib.sha256(listed(known).encode()).hexdigest(), listed(spans)))
             return list(zip(*rows, strict=True))

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewise.llm.texts import as_bytes, map_texts
+from wagewise.session import fresh_path
 
 WINDOW = 10
 BLOCK_WORDS = 500_000
@@ -228,32 +229,106 @@ def remove_passages(
     A text of which leaked passages cover more than ``max_coverage`` of the words
     goes as a whole. Cutting is repeated until no passage is left, as the words
     around a cut may form one. Texts without passages, null ones included, and
-    all other columns stay as they are.
+    all other columns stay as they are. The number of blocks doesn't change the
+    result: every cut takes the passages of all blocks together.
     """
+    finders = list(automata(benchmark, window, block_words))
     at = docs.columns.index(text_column)
-    for automaton in automata(benchmark, window, block_words):
-        def clean(batches: Iterator[pa.RecordBatch], automaton: Broadcast = automaton) -> Iterator[pa.RecordBatch]:
+    if len(finders) > 1:
+        return _remove_by_rounds(docs, finders, max_coverage, at)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = finders[0].value
+        for batch in batches:
+            keep, changed = [True] * batch.num_rows, {}
+            for i, text in enumerate(as_bytes(batch.column(at))):
+                words = words_of(text)
+                spans, _ = finder.find(words)
+                if _covered(spans) > max_coverage * len(words):
+                    keep[i] = False
+                    continue
+                while spans:
+                    text = _without(text, spans)
+                    changed[i] = text.decode()
+                    spans, _ = finder.find(words_of(text))
+            yield _with_texts(batch, at, changed).filter(pa.array(keep))
+
+    return docs.mapInArrow(clean, docs.schema)
+
+
+def _remove_by_rounds(docs: DataFrame, finders: list[Broadcast], max_coverage: float, at: int) -> DataFrame:
+    """``remove_passages`` for several blocks.
+
+    In each round the texts pass all blocks, which note their spans in a column
+    of its own, and are then cut once. Texts that were cut go to the next round.
+    """
+    spark, noted = docs.sparkSession, "_leaked_spans"
+    none = F.array().cast("array<int>")
+
+    def noting(automaton: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def note(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             finder = automaton.value
+            for batch in batches:
+                spans = [known + [x for span in finder.find(words_of(text))[0] for x in span]
+                         for text, known in zip(as_bytes(batch.column(at)), batch.column(noted).to_pylist(), strict=True)]
+                place = batch.schema.get_field_index(noted)
+                field = batch.schema.field(place)
+                yield batch.set_column(place, field, pa.array(spans, field.type))
+
+        return note
+
+    def cutting(limit: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keep, changed = [True] * batch.num_rows, {}
-                for i, text in enumerate(as_bytes(batch.column(at))):
-                    words = words_of(text)
-                    spans, _ = finder.find(words)
-                    if sum(b - a for a, b in spans) > max_coverage * len(words):
-                        keep[i] = False
-                        continue
-                    while spans:
-                        places = [m.span() for m in _WORD.finditer(text.translate(_TO_WORDS))]
-                        for a, b in reversed(spans):
-                            text = text[: places[a][0]] + text[places[b - 1][1]:]
-                        changed[i] = text.decode()
-                        spans, _ = finder.find(words_of(text))
-                if changed:
-                    texts = batch.column(at).to_pylist()
-                    for i, text in changed.items():
-                        texts[i] = text
-                    batch = batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
-                yield batch.filter(pa.array(keep))
-
-        docs = docs.mapInArrow(clean, docs.schema)
-    return docs
+                for i, (text, flat) in enumerate(zip(as_bytes(batch.column(at)), batch.column(noted).to_pylist(), strict=True)):
+                    if flat:
+                        spans = _united(flat)
+                        keep[i] = _covered(spans) <= limit * len(words_of(text))
+                        changed[i] = _without(text, spans).decode()
+                yield _with_texts(batch, at, changed).filter(pa.array(keep))
+
+        return cut
+
+    paths, limit = [], max_coverage
+    left = docs.withColumn(noted, none)
+    while not paths or not left.isEmpty():
+        for automaton in finders:
+            left = left.mapInArrow(noting(automaton), left.schema)
+        paths.append(fresh_path(spark, "cut-texts"))
+        left.mapInArrow(cutting(limit), left.schema).write.parquet(paths[-1])
+        left = spark.read.parquet(paths[-1]).where(F.size(noted) > 0).withColumn(noted, none)
+        limit = 1.0  # coverage is that of the whole text, before any cut
+    return spark.read.parquet(*paths).where(F.size(noted) == 0).drop(noted)
+
+
+def _covered(spans: list[list[int]]) -> int:
+    return sum(b - a for a, b in spans)
+
+
+def _united(flat: list[int]) -> list[list[int]]:
+    """Spans, given as their bounds in one list, apart and in order."""
+    spans: list[list[int]] = []
+    for a, b in sorted(zip(flat[::2], flat[1::2], strict=True)):
+        if spans and spans[-1][1] >= a:
+            spans[-1][1] = max(spans[-1][1], b)
+        else:
+            spans.append([a, b])
+    return spans
+
+
+def _without(text: bytes, spans: list[list[int]]) -> bytes:
+    """The text without the words of the spans and what stands between them."""
+    places = [m.span() for m in _WORD.finditer(text.translate(_TO_WORDS))]
+    for a, b in reversed(spans):
+        text = text[: places[a][0]] + text[places[b - 1][1]:]
+    return text
+
+
+def _with_texts(batch: pa.RecordBatch, at: int, changed: dict[int, str]) -> pa.RecordBatch:
+    if not changed:
+        return batch
+    texts = batch.column(at).to_pylist()
+    for i, text in changed.items():
+        texts[i] = text
+    return batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))

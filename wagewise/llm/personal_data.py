@@ -5,8 +5,11 @@ are the seeds. The word before a seed is a lexical pattern. Patterns and
 instances form a graph that is scored in turns: a pattern is as good as the
 share of its instances that are held to be personal data, and an instance is as
 good as the best pattern it occurs in. Instances that good patterns find then
-support other patterns. An instance is any token with a digit or an @; ordinary
-words never are.
+support other patterns, until no further pattern is good. An instance is any
+token with a digit or an @, together with those that follow it with only white
+space between, as in "555 123 4567"; ordinary words never are. A known format
+within such a row of tokens is an instance of its own, and all instances of the
+row share the word before it.
 
 Everything here is built-in Spark SQL. Texts are scanned where they lie; only
 matches and their surroundings travel.
@@ -22,7 +25,6 @@ from pyspark.sql import functions as F
 from wagewise.session import fresh_path
 
 KINDS = ("email", "ip", "card", "phone")
-TURNS = 3
 # A pattern counts with so many different instances held to be personal data, and this share of all its instances.
 MIN_INSTANCES = 3
 MIN_CONFIDENCE = 0.8
@@ -69,12 +71,12 @@ def _is_valid(kind: Column, match: Column) -> Column:
 
 
 def _matches(text: Column, kind: str) -> Column:
-    """Each match with the length of the text since the last one, and the text just before it."""
+    """Each match with the length of the text since the last one, and the text just before it without white space at its end."""
     pattern = F.lit(PATTERNS[kind])
     found = F.zip_with(
         F.split(text, PATTERNS[kind], -1), F.regexp_extract_all(text, pattern, F.lit(0)),
         lambda gap, match: F.struct(
-            F.lit(kind).alias("kind"), F.length(gap).alias("gap"), match.alias("match"), F.right(gap, F.lit(40)).alias("before")))
+            F.lit(kind).alias("kind"), F.length(gap).alias("gap"), match.alias("match"), F.right(F.rtrim(gap, F.lit(" \t\n\x0b\x0c\r")), F.lit(40)).alias("before")))
     sign = F.contains(text, F.lit(_SIGNS[kind])) if _SIGNS[kind] else F.rlike(text, F.lit(_CARD_START if kind == "card" else "[0-9@]"))
     return F.when(sign, found).otherwise(F.array().cast("array<struct<kind:string,gap:int,match:string,before:string>>"))
 
@@ -109,21 +111,35 @@ def find_personal_data(
     known = spark.read.parquet(path)
     seeds = known.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("seeds"))
     path = fresh_path(spark, "personal-instances")
-    overlaps = F.exists("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    overlapping = F.filter("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
+    in_order = Window.partitionBy("id", "version").orderBy("start")
+    word = F.lower(F.regexp_extract("before", r"(\S+)$", 1))
     placed.where("kind = 'token'").join(seeds, ["id", "version"], "left").select(
-        "id", "version", "start", "end", F.xxhash64("match").alias("instance"),
-        F.lower(F.regexp_extract("before", r"(\S+)\s*$", 1)).alias("pattern"),
-        F.coalesce(overlaps, F.lit(False)).alias("seed"),
+        "id", "version", "start", "end", "match", F.nullif(word, F.lit("")).alias("word"),
+        F.array_min(F.transform(overlapping, lambda s: s["start"])).alias("seed"),
+    ).select(
+        "*", F.last("word", ignorenulls=True).over(in_order).alias("pattern"),
+        (F.col("word").isNotNull() | ~F.lag("seed").over(in_order).eqNullSafe(F.col("seed"))).cast("int").alias("first"),
+    ).withColumn("nth", F.sum("first").over(in_order)).where("pattern IS NOT NULL").groupBy("id", "version", "nth").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.first("pattern").alias("pattern"),
+        F.xxhash64(F.array_sort(F.collect_list(F.struct("start", "match")))["match"]).alias("instance"),
+        F.first("seed").isNotNull().alias("seed"),
     ).write.parquet(path)
-    instances = spark.read.parquet(path).where("pattern != ''")
-
-    edges = instances.groupBy("pattern", "instance").agg(F.max("seed").alias("seed"))
-    held = edges.withColumn("held", F.col("seed"))
-    good = None
-    for _ in range(TURNS):
-        good = held.groupBy("pattern").agg(
+    instances = spark.read.parquet(path)
+
+    path = fresh_path(spark, "personal-edges")
+    instances.groupBy("pattern", "instance").agg(F.max("seed").alias("seed")).write.parquet(path)
+    edges = spark.read.parquet(path)
+    held, n_good = edges.withColumn("held", F.col("seed")), 0
+    while True:
+        path = fresh_path(spark, "personal-patterns")
+        held.groupBy("pattern").agg(
             F.count_if("held").alias("n"), F.avg(F.col("held").cast("double")).alias("confidence")
-        ).where((F.col("n") >= min_instances) & (F.col("confidence") >= min_confidence)).select("pattern")
+        ).where((F.col("n") >= min_instances) & (F.col("confidence") >= min_confidence)).select("pattern").write.parquet(path)
+        good = spark.read.parquet(path)
+        n_before, n_good = n_good, good.count()
+        if n_good == n_before:  # good patterns stay good, so none is new
+            break
         reached = edges.join(good, "pattern").select("instance").distinct().withColumn("reached", F.lit(True))
         held = edges.join(reached, "instance", "left").withColumn("held", F.col("seed") | F.coalesce("reached", F.lit(False)))
     found = instances.where("NOT seed").join(good, "pattern").select(

@@ -35,5 +35,17 @@ def test_bands_lead_to_verified_copies(spark):
         assert abs(jaccard - len(one & other) / len(one | other)) < 1e-12 and jaccard >= 0.75
 
 
+def test_copies_among_pages_of_one_template_are_found(spark):
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(150)]
+    pages = [template + [f"p{rng.randrange(10**6)}" for _ in range(50)] for _ in range(62)]
+    pages[61] = pages[60][:190] + ["changed"] * 10
+    pages += [pages[61], pages[60][:195] + ["other"] * 5]
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id bigint, text string")
+    for block_rows in (1000, 7):
+        got = sorted((r["doc_id"], r["copy_of"]) for r in fingerprints.find_copies(docs, block_rows=block_rows).collect())
+        assert got == [(61, 60), (62, 61), (63, 60), (63, 61)]
+
+
 def test_no_rows_no_copies(spark):
     assert fingerprints.find_copies(spark.createDataFrame([], "doc_id bigint, text string")).count() == 0

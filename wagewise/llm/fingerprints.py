@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wagewise.llm.texts import as_bytes, map_texts, mixed, random_values, shingles, slices
+from wagewise.session import fresh_path
 
 PERMUTATIONS = 128
 SHINGLE_WORDS = 5
 BAND_SLOTS = 4
 THRESHOLD = 0.75
+BLOCK_ROWS = 1000
 
 _FACTORS = random_values(11, PERMUTATIONS).astype(np.uint32) | np.uint32(1)
 _OFFSETS = random_values(12, PERMUTATIONS).astype(np.uint32)
@@ -59,34 +61,62 @@ def fingerprint_texts(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
 def find_copies(
     docs: DataFrame, threshold: float = THRESHOLD, id_column: str = "doc_id", text_column: str = "text",
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Pairs (id, ``copy_of``, ``jaccard``) of near copies found by joining fingerprint bands.
 
-    In every band, documents with equal slots meet the one with the least id
-    among them; a pair stays if the Jaccard likeness of its whole shingle sets is
-    ``threshold`` or more. Rows without an id or without words take no part.
+    Documents with equal shingle sets form a class: each is a copy of the one
+    with the least id, which stands for the class. Any two classes with equal
+    slots in some band are compared; a pair stays if the Jaccard likeness of
+    their whole shingle sets is ``threshold`` or more. Rows without an id or
+    without words take no part.
+
+    A band that many classes share is compared in pairs of blocks of about
+    ``block_rows`` classes, so its work spreads over tasks.
     """
+    spark = docs.sparkSession
     bands = ", ".join(f"xxhash64({i}, substring(fingerprint, {1 + 4 * i}, {4 * BAND_SLOTS}))"
                       for i in range(0, PERMUTATIONS, BAND_SLOTS))
-    empty = "0" * 4 * PERMUTATIONS
-    marked = fingerprint_texts(docs.where(F.col(id_column).isNotNull()), id_column, text_column).where(
-        F.col("fingerprint") != empty).select(F.col(id_column).alias("id"), F.explode(F.expr(f"array({bands})")).alias("band"))
-    least = marked.groupBy("band").agg(F.min("id").alias("copy_of"), F.max("id").alias("most")).where("copy_of < most")
-    pairs = marked.join(least, "band").where("id > copy_of").select("id", "copy_of").distinct()
-
-    def sets(name: str) -> DataFrame:
-        words = F.filter(F.split(F.translate(text_column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
-                                 r"[\x20\x09-\x0D]+"), lambda w: w != "")
-        runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))),
-                           lambda i: F.xxhash64(F.array_join(F.slice("words", i + 1, SHINGLE_WORDS), " ")))
-        return docs.select(F.col(id_column).alias(name), words.alias("words")).select(
-            name, F.array_distinct(runs).alias(f"{name}_set"))
-
-    both = pairs.join(sets("id"), "id").join(sets("copy_of"), "copy_of")
-    shared = F.size(F.array_intersect("id_set", "copy_of_set"))
-    jaccard = shared / (F.size("id_set") + F.size("copy_of_set") - shared)
-    return both.select(F.col("id").alias(id_column), "copy_of", jaccard.alias("jaccard")).where(
-        F.col("jaccard") >= threshold).distinct()
+    named = docs.where(F.col(id_column).isNotNull())
+    marked = fingerprint_texts(named, id_column, text_column).select(
+        F.col(id_column).alias("id"), F.expr(f"array({bands})").alias("bands"))
+    words = F.filter(F.split(F.translate(text_column, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"),
+                             r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    runs = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - SHINGLE_WORDS, F.lit(0))),
+                       lambda i: F.xxhash64(F.array_join(F.slice("words", i + 1, SHINGLE_WORDS), " ")))
+    sets = named.select(F.col(id_column).alias("id"), words.alias("words")).where(F.size("words") > 0).select(
+        "id", F.array_sort(F.array_distinct(runs)).alias("set"))
+    path = fresh_path(spark, "shingle-sets")
+    marked.join(sets, "id").withColumn("class", F.sha2(F.array_join("set", ",").cast("binary"), 256)).write.parquet(path)
+    rows = spark.read.parquet(path)
+
+    classes = rows.groupBy("class").agg(F.min("id").alias("copy_of"))
+    members = rows.select("id", "class").join(classes, "class").where("id != copy_of").select(
+        "id", "copy_of", F.lit(1.0).alias("jaccard"))
+    first = rows.join(classes.select(F.col("copy_of").alias("id"), "class"), ["id", "class"], "left_semi").dropDuplicates(["id"])
+
+    banded = first.select("id", F.size("set").alias("n"), "bands", F.posexplode("bands").alias("nth", "band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("rows")).where("rows > 1").select(
+        "band", F.ceil(F.col("rows") / block_rows).alias("blocks"))
+    placed = banded.join(shared, "band").withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    one = placed.select("band", "nth", F.struct("id", "n", "bands").alias("a"), F.col("block").alias("low"),
+                        F.explode(F.sequence("block", F.col("blocks") - 1)).alias("high"))
+    other = placed.select("band", F.struct("id", "n", "bands").alias("b"), F.col("block").alias("high"),
+                          F.explode(F.sequence(F.lit(0).cast("bigint"), "block")).alias("low"))
+    # A pair is taken in the first band that it shares only, and if the sizes of its sets allow the likeness.
+    equal = F.zip_with("a.bands", "b.bands", lambda x, y: x == y)
+    pairs = one.join(other, ["band", "low", "high"]).where(
+        ((F.col("low") < F.col("high")) | (F.col("a.id") < F.col("b.id")))
+        & (F.least("a.n", "b.n") >= threshold * F.greatest("a.n", "b.n"))
+        & (F.array_position(equal, True) == F.col("nth") + 1)
+    ).select(F.greatest("a.id", "b.id").alias("id"), F.least("a.id", "b.id").alias("copy_of"))
+
+    both = pairs.join(first.select("id", F.col("set").alias("id_set")), "id").join(
+        first.select(F.col("id").alias("copy_of"), F.col("set").alias("copy_of_set")), "copy_of")
+    common = F.size(F.array_intersect("id_set", "copy_of_set"))
+    jaccard = common / (F.size("id_set") + F.size("copy_of_set") - common)
+    links = both.select("id", "copy_of", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
+    return links.unionByName(members).distinct().withColumnRenamed("id", id_column)
 
 
 def edited_likeness(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -16,7 +16,9 @@ from wagewise.llm import (
     scoring,
     secrets,
     sharding,
+    token_files,
 )
+from wagewise.session import fresh_path
 from wagewise.sources.tables import read_table
 
 
@@ -94,3 +96,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Personal data in every document: known formats, and what stands where they usually stand."""
     return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written as flat token files, and what the files hold of each."""
+    docs, path = read_table(spark, folder, "documents"), fresh_path(spark, "token-files")
+    token_files.write_tokens(docs, path)
+    found = token_files.read_tokens(spark, path, docs.schema["doc_id"].dataType.simpleString(), with_tokens=False)
+    return found.withColumnRenamed("id", "doc_id")

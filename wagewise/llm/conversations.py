@@ -222,16 +222,15 @@ def plan_repairs(
     by_row = plans.select(F.explode("parts").alias("part")).select(
         "part.place", F.posexplode(F.regexp_extract_all("part.edits", F.lit("[IJ]*[DKRS](?:[IJ]+$)?"), F.lit(0))).alias("nth_row", "edits"),
     ).select((F.col("place") + F.col("nth_row")).alias("place"), F.posexplode(F.split("edits", "")).alias("nth", "edit")).where("edit NOT IN ('', 'D')")
-    with_text = F.col("edit").isin("K", "R", "S")
     turns = by_row.join(ordered.select("place", "conversation", "role", "row_a", "row_b"), "place").select(
         "conversation", F.col("place").alias("position"), "nth",
         F.when(F.col("edit") == "K", F.col("role")).when(F.col("edit").isin("I", "R"), "user").otherwise("assistant").alias("role"),
-        *(F.when(with_text, F.col(c)).alias(c) for c in ("row_a", "row_b")),
+        F.col("edit").isin("K", "R", "S").alias("with_text"), "row_a", "row_b",
     )
     # Copies of a row share its text; all but the first were deleted.
     texts = keyed.groupBy("row_a", "row_b").agg(F.first("text").alias("text"))
     repaired = turns.join(texts, ["row_a", "row_b"], "left").select(
-        F.col("conversation").alias(conversation_column), "position", "nth", "role", F.coalesce("text", F.lit("")).alias("text"))
+        F.col("conversation").alias(conversation_column), "position", "nth", "role", F.when(F.col("with_text"), F.col("text")).otherwise("").alias("text"))
     return plans.drop("parts").withColumnRenamed("conversation", conversation_column), repaired
 
 

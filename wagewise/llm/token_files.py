@@ -57,22 +57,20 @@ class WordIds(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.id_type = id_type
 
-    def of(self, texts: list[bytes]) -> list[bytes]:
-        words = [(t if b"<|" in t else t.translate(LOWER)).decode().replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*words).difference(self)
-        marked = [m.groups() for m in map(_MARKED_WORD.fullmatch, new) if m]
-        plain = list(new.difference(map("".join, marked)).union(*marked).difference(self))
-        for i in range(0, len(plain), 10_000):
-            part = plain[i : i + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.update((word, array(self.id_type, e.ids).tobytes()) for word, e in zip(part, found, strict=True))
-        self.update((word + mark, self[word] + self[mark]) for word, mark in marked)
-        ids = [b"".join(map(self.__getitem__, text)) for text in words]
-        for word in new.union(plain):
-            if len(self) > self.MOST or len(word) > 64:
-                del self[word]
+    def __missing__(self, word: str) -> bytes:
+        if marked := _MARKED_WORD.fullmatch(word):
+            ids = self[marked[1]] + self[marked[2]]
+        else:
+            ids = array(self.id_type, self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        if len(self) < self.MOST and len(word) < 64:
+            self[word] = ids
         return ids
 
+    def of(self, text: bytes) -> bytes:
+        """The whole text's ids."""
+        lowered = text if b"<|" in text else text.translate(LOWER)
+        return b"".join(map(self.__getitem__, lowered.decode().replace("\n", " ").split(" ")))
+
 
 @lru_cache(maxsize=2)
 def word_ids(tokenizer_path: str, id_type: str) -> WordIds:
@@ -123,7 +121,7 @@ def write_tokens(
                 ids = system.open_output_stream(place + ".ids")
                 documents = pa.ipc.new_file(system.open_output_stream(place + ".arrow"), schema)
             for piece, texts in slices(batch, as_bytes(batch.column(1))):
-                tokens = [t + end for t in words.of(texts)]
+                tokens = [words.of(t) + end for t in texts]
                 lengths = np.fromiter(map(len, tokens), np.int64, len(tokens)) // len(end)
                 ids.write(b"".join(tokens))
                 documents.write_batch(pa.RecordBatch.from_arrays([piece.column(0), pa.array(lengths)], schema=schema))

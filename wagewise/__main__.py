@@ -13,9 +13,9 @@ import argparse
 import inspect
 import sys
 
-from wagewise.plans import analysis, cleaning_job, reports, streams, training
+from wagewise.plans import analysis, boosted, cleaning_job, reports, streams, training
 
-_MODULES = (reports, cleaning_job, training, analysis, streams)
+_MODULES = (reports, cleaning_job, training, boosted, analysis, streams)
 
 
 def jobs() -> dict:

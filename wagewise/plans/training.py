@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -402,72 +401,6 @@ def risk_diagnostics(spark: SparkSession, folder: str, out: str | None = None) -
     return with_constant(evaluation.roc_auc(scored), evaluation.classification_metrics(scored))
 
 
-# Learning curve.
-
-
-def learning_curve(
-    spark: SparkSession,
-    folder: str,
-    params: SalaryModelParams = SalaryModelParams(),
-    folds: int = 5,
-    sizes: int = 10,
-    parallelism: int = 8,
-) -> DataFrame:
-    """Cross-validated train and validation R-squared at ``sizes`` training sizes.
-
-    Training rows are dealt into ``folds`` disjoint folds by their place in
-    the seeded hash order (fold sizes differ by at most 1). For size s and
-    fold i, the model is fitted on the first s rows, in hash order, of the
-    other folds. The fits are independent Spark jobs and run concurrently.
-    """
-    rows = salary_split(spark, folder).filter(F.col("split") == "train").drop("split")
-    hashed = rows.withColumn("_h", splitting.md5_rank_key(SplitSettings().seed + 1, F.col("record_id")))
-    n = hashed.count()
-    base, extra = divmod(n, folds)
-    fold_sizes = [base + (1 if i < extra else 0) for i in range(folds)]
-    bounds, total = {}, 0
-    for i, size in enumerate(fold_sizes[:-1]):
-        total += size
-        bounds[i] = total
-    cuts = {i: splitting.hash_cutoffs(hashed, "_h", "record_id", {None: k})[None] for i, k in bounds.items()}
-    fold = F.lit(folds - 1)
-    for i in reversed(range(folds - 1)):
-        fold = F.when(splitting.at_or_below("_h", "record_id", cuts[i]), F.lit(i)).otherwise(fold)
-    dealt = checkpointed(hashed.withColumn("fold", fold))
-    m = n - max(fold_sizes)
-    train_sizes = [(k * m) // sizes for k in range(1, sizes + 1)]
-
-    def fit_one(task):
-        size, i = task
-        others = dealt.filter(F.col("fold") != i)
-        cut = splitting.hash_cutoffs(others, "_h", "record_id", {None: size})[None]
-        train = others.filter(splitting.at_or_below("_h", "record_id", cut)).drop("_h", "fold")
-        held = dealt.filter(F.col("fold") == i).drop("_h", "fold")
-        fitted = models.train_salary_model(training_partitions(train).cache(), params)
-        scored = models.score_salary(fitted.pipeline, train, keep=("record_id", "base_salary")).withColumn(
-            "split", F.lit("train")
-        ).unionByName(
-            models.score_salary(fitted.pipeline, held, keep=("record_id", "base_salary")).withColumn(
-                "split", F.lit("test")
-            )
-        )
-        m_row = evaluation.regression_metrics(
-            scored.withColumn("actual", F.col("base_salary").cast("double"))
-        ).first()
-        return (size, i, m_row["train_r2"], m_row["test_r2"])
-
-    tasks = [(s, i) for s in train_sizes for i in range(folds) if s > 0]
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        results = list(pool.map(fit_one, tasks))
-    cells = spark.createDataFrame(results, "train_size bigint, fold int, train double, val double")
-    return cells.groupBy("train_size").agg(
-        F.avg("train").alias("train_mean"),
-        F.stddev_pop("train").alias("train_std"),
-        F.avg("val").alias("val_mean"),
-        F.stddev_pop("val").alias("val_std"),
-    )
-
-
 # Exports of the exported score and weight tables.
 
 

@@ -65,6 +65,23 @@ class SalaryModelParams:
     checkpoint_interval: int = 10
 
 
+@dataclass(frozen=True)
+class BoostingParams:
+    """Boosted regression trees with penalties: gamma per split, l1 and l2 on leaf values."""
+
+    trees: int = 300
+    max_depth: int = 6
+    step_size: float = 0.05
+    row_sample: float = 0.8
+    column_sample: float = 0.6
+    min_rows: int = 3
+    gamma: float = 0.0
+    l1: float = 0.0
+    l2: float = 0.0
+    max_bins: int = 32
+    seed: int = 42
+
+
 @dataclass(frozen=True)
 class RiskModelParams:
     """Class-weighted random forest for the overtime-risk flag."""

@@ -198,7 +198,8 @@ def train_risk_model(
         .select("features", F.col(RISK_SPEC.label).cast("double").alias("label"), "weight")
         .cache()
     )
-    forest = risk_estimator(params).fit(data)
+    # The copy lacks the training summary, which holds the session and can't travel to executors.
+    forest = risk_estimator(params).fit(data).copy()
     data.unpersist()
     return FittedModel("risk", PipelineModel(stages=[*pre.stages, forest]), prep.slots)
 

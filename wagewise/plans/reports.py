@@ -3,7 +3,9 @@
 Each function takes a SparkSession and the folder holding the tables and
 returns a lazy DataFrame; nothing runs until the caller acts on it. The clean
 table is re-derived lazily inside each plan (one shuffle on record_id), so a
-report is one Spark job reading only the columns it needs.
+report is one Spark job reading only the columns it needs. Reports over the clean
+table also take the one that ``clean_payroll`` has stored, as ``table``; they then
+read that alone, without a shuffle on record_id.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "pay_records")
 
 
-def _clean(spark: SparkSession, folder: str, settings: PayrollSettings = _DEFAULT) -> DataFrame:
-    return cleaning.clean_table(_raw(spark, folder), settings)
+def _clean(
+    spark: SparkSession, folder: str, settings: PayrollSettings = _DEFAULT, table: DataFrame | None = None
+) -> DataFrame:
+    return table if table is not None else cleaning.clean_table(_raw(spark, folder), settings)
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,19 +73,19 @@ def valid_records(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.valid_records(year_rows).select("record_id", "base_salary", "years_of_service")
 
 
-def fill_defaults(spark: SparkSession, folder: str) -> DataFrame:
+def fill_defaults(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Overtime hours and pay, and work location, of the valid records after filling NULLs."""
-    return _clean(spark, folder).select("record_id", "ot_hours", "total_ot_paid", "work_location_borough")
+    return _clean(spark, folder, table=table).select("record_id", "ot_hours", "total_ot_paid", "work_location_borough")
 
 
-def salary_features(spark: SparkSession, folder: str) -> DataFrame:
+def salary_features(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """The salary model's target and inputs from the clean table, incomplete rows dropped."""
-    return cleaning.salary_features(_clean(spark, folder))
+    return cleaning.salary_features(_clean(spark, folder, table=table))
 
 
-def risk_features(spark: SparkSession, folder: str) -> DataFrame:
+def risk_features(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """The risk model's label and inputs from the clean table, incomplete rows dropped."""
-    return cleaning.risk_features(_clean(spark, folder))
+    return cleaning.risk_features(_clean(spark, folder, table=table))
 
 
 # Audit counts and summaries.
@@ -104,54 +108,54 @@ def removal_audit(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.removal_audit(year_rows)
 
 
-def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def class_distribution(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Risk feature rows per overtime-risk class."""
-    return summaries.class_distribution(risk_features(spark, folder))
+    return summaries.class_distribution(risk_features(spark, folder, table))
 
 
-def numeric_summary(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_summary(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Exact count, mean, deviation, extremes and quartiles of salary, tenure and overtime."""
-    return summaries.numeric_summary(_clean(spark, folder))
+    return summaries.numeric_summary(_clean(spark, folder, table=table))
 
 
-def numeric_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
+def numeric_summary_approx(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """As numeric_summary, with quartiles of bounded rank error and bounded memory."""
-    return summaries.numeric_summary_approx(_clean(spark, folder))
+    return summaries.numeric_summary_approx(_clean(spark, folder, table=table))
 
 
-def salary_by_borough(spark: SparkSession, folder: str) -> DataFrame:
+def salary_by_borough(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Count and mean salary per work location, the ten highest means."""
-    return summaries.salary_by_borough(_clean(spark, folder))
+    return summaries.salary_by_borough(_clean(spark, folder, table=table))
 
 
-def top_agencies(spark: SparkSession, folder: str) -> DataFrame:
+def top_agencies(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """The ten agencies with the most clean rows."""
-    return summaries.top_agencies(_clean(spark, folder))
+    return summaries.top_agencies(_clean(spark, folder, table=table))
 
 
-def agency_salary_share(spark: SparkSession, folder: str) -> DataFrame:
+def agency_salary_share(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Each agency's share of rows and of total base salary."""
-    return summaries.agency_salary_share(_clean(spark, folder))
+    return summaries.agency_salary_share(_clean(spark, folder, table=table))
 
 
-def ot_by_agency_year(spark: SparkSession, folder: str) -> DataFrame:
+def ot_by_agency_year(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Overtime hours, pay and at-risk share per agency and fiscal year."""
-    return summaries.ot_by_agency_year(_clean(spark, folder))
+    return summaries.ot_by_agency_year(_clean(spark, folder, table=table))
 
 
-def risk_rate_by_tier(spark: SparkSession, folder: str) -> DataFrame:
+def risk_rate_by_tier(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """At-risk share and mean overtime per seniority tier and agency."""
-    return summaries.risk_rate_by_tier(_clean(spark, folder))
+    return summaries.risk_rate_by_tier(_clean(spark, folder, table=table))
 
 
-def salary_by_tenure_year(spark: SparkSession, folder: str) -> DataFrame:
+def salary_by_tenure_year(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Mean, lowest and highest salary per whole year of service."""
-    return summaries.salary_by_tenure_year(_clean(spark, folder))
+    return summaries.salary_by_tenure_year(_clean(spark, folder, table=table))
 
 
-def approx_salary_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_salary_quantiles(spark: SparkSession, folder: str, table: DataFrame | None = None) -> DataFrame:
     """Approximate salary deciles 1, 5 and 9 per work location."""
-    return summaries.approx_salary_quantiles(_clean(spark, folder))
+    return summaries.approx_salary_quantiles(_clean(spark, folder, table=table))
 
 
 def approx_distinct_titles(spark: SparkSession, folder: str) -> DataFrame:

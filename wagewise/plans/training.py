@@ -212,14 +212,13 @@ def fit_risk_model(
     spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams(), table: DataFrame | None = None
 ) -> tuple[models.FittedModel, DataFrame, str]:
     """The risk model fitted on the current training rows with the salary vocabulary, all rows, and its folder."""
+    table = checkpointed(clean(spark, folder)) if table is None else table
     rows = risk_split(spark, folder, table=table)
-    vocab = salary_vocabulary(salary_features(spark, folder) if table is None else cleaning.salary_features(table))
+    vocab = salary_vocabulary(cleaning.salary_features(table))
     train = training_partitions(rows.filter(F.col("split") == "train")).cache()
     fitted = models.train_risk_model(train, vocab, params)
     train.unpersist()
-    path = store_model(spark, fitted, model_folder(spark, "risk", folder, params))
-    # The stored copy scores: a fresh forest keeps a training summary that can't travel to executors.
-    return models.load_model(path), rows, path
+    return fitted, rows, store_model(spark, fitted, model_folder(spark, "risk", folder, params))
 
 
 def fitted_risk_model(
@@ -232,40 +231,42 @@ def fitted_risk_model(
     return models.load_model(path), risk_split(spark, folder), path
 
 
-def train_salary_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_salary_model(spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams()) -> DataFrame:
     """Test-row predictions of the boosted salary model fitted on training rows."""
-    fitted, rows = fit_salary_model(spark, folder)
+    fitted, rows = fit_salary_model(spark, folder, params)
     return models.score_salary(fitted.pipeline, rows.filter(F.col("split") == "test"))
 
 
-def predict_salary(spark: SparkSession, folder: str) -> DataFrame:
+def predict_salary(spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams()) -> DataFrame:
     """Salary predictions for every salary feature row."""
-    fitted, rows = fitted_salary_model(spark, folder)
+    fitted, rows = fitted_salary_model(spark, folder, params)
     return models.score_salary(fitted.pipeline, rows)
 
 
-def train_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+def train_risk_model(spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams()) -> DataFrame:
     """Test-row scores of the class-weighted risk forest fitted on training rows."""
-    fitted, rows, _ = fit_risk_model(spark, folder)
+    fitted, rows, _ = fit_risk_model(spark, folder, params)
     return models.score_risk(fitted.pipeline, rows.filter(F.col("split") == "test"))
 
 
-def predict_risk(spark: SparkSession, folder: str) -> DataFrame:
+def predict_risk(spark: SparkSession, folder: str, params: RiskModelParams = RiskModelParams()) -> DataFrame:
     """Risk probability and call for every risk feature row."""
-    fitted, rows, _ = fitted_risk_model(spark, folder)
+    fitted, rows, _ = fitted_risk_model(spark, folder, params)
     return models.score_risk(fitted.pipeline, rows)
 
 
-def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, folder: str, salary_params: SalaryModelParams = SalaryModelParams(), risk_params: RiskModelParams = RiskModelParams()
+) -> DataFrame:
     """Importance of every encoded feature of both fitted models."""
-    salary, _ = fitted_salary_model(spark, folder)
-    risk, _, _ = fitted_risk_model(spark, folder)
+    salary, _ = fitted_salary_model(spark, folder, salary_params)
+    risk, _, _ = fitted_risk_model(spark, folder, risk_params)
     return models.importance_table(salary, spark).unionByName(models.importance_table(risk, spark))
 
 
-def save_and_reload_model(spark: SparkSession, folder: str) -> DataFrame:
+def save_and_reload_model(spark: SparkSession, folder: str, params: SalaryModelParams = SalaryModelParams()) -> DataFrame:
     """Score test rows with the in-memory model and with a saved-and-loaded copy."""
-    fitted, rows = fit_salary_model(spark, folder)
+    fitted, rows = fit_salary_model(spark, folder, params)
     path = fresh_path(spark, "salary-model")
     models.save_model(fitted, path)
     loaded = models.load_model(path)
@@ -304,6 +305,11 @@ def write_risk_predictions(scored: DataFrame, path: str) -> None:
     out.write.option("header", True).csv(path)
 
 
+def write_model_place(spark: SparkSession, root: str, path: str) -> None:
+    """Name the folder of the model that was last stored under ``root``, as one JSON row."""
+    spark.createDataFrame([(latest_model(spark, root),)], "path string").coalesce(1).write.json(path)
+
+
 def write_importance(table: DataFrame, path: str) -> None:
     """The whole importance table, descending, as one CSV file with a header."""
     table.coalesce(1).sortWithinPartitions(F.col("importance").desc(), "feature").write.option("header", True).csv(path)
@@ -313,13 +319,13 @@ def train_evaluate_salary(
     spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings(),
     params: SalaryModelParams = SalaryModelParams(), table: DataFrame | None = None,
 ) -> DataFrame:
-    """Fit, score once, evaluate, and write predictions, importances and the model."""
+    """Fit, score once, evaluate, and write predictions, importances and where the stored model lies."""
     out = out or fresh_path(spark, "salary-job")
     fitted, rows = fit_salary_model(spark, folder, params, table)
     scored = checkpointed(_scored_salary(fitted, rows))
     write_salary_predictions(scored, f"{out}/predictions")
     write_importance(models.importance_table(fitted, spark), f"{out}/importance")
-    models.save_model(fitted, f"{out}/model")
+    write_model_place(spark, model_folder(spark, "salary", folder, params), f"{out}/model")
     metrics = evaluation.regression_metrics(scored)
     gated = evaluation.regression_gates(metrics, gates)
     return with_constant(metrics.select("test_rmse", "test_mae"), gated).select(
@@ -353,13 +359,13 @@ def train_evaluate_risk(
     spark: SparkSession, folder: str, out: str | None = None, gates: GateSettings = GateSettings(),
     params: RiskModelParams = RiskModelParams(), table: DataFrame | None = None,
 ) -> DataFrame:
-    """Fit, score once, evaluate and write predictions, importances and the model."""
+    """Fit, score once, evaluate and write predictions, importances and where the stored model lies."""
     out = out or fresh_path(spark, "risk-job")
     fitted, rows, _ = fit_risk_model(spark, folder, params, table)
     scored = checkpointed(_scored_risk(fitted, rows))
     write_risk_predictions(scored, f"{out}/predictions")
     write_importance(models.importance_table(fitted, spark), f"{out}/importance")
-    models.save_model(fitted, f"{out}/model")
+    write_model_place(spark, model_folder(spark, "risk", folder, params), f"{out}/model")
     metrics = evaluation.classification_metrics(scored)
     return metrics.withColumn("passed", F.col("recall") >= gates.min_recall)
 
@@ -375,10 +381,12 @@ def score_current_records(
     return spark.read.parquet(out)
 
 
-def salary_diagnostics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def salary_diagnostics(
+    spark: SparkSession, folder: str, out: str | None = None, params: SalaryModelParams = SalaryModelParams()
+) -> DataFrame:
     """Score the test rows once; write the chart tables; return the per-row diagnostics."""
     out = out or fresh_path(spark, "salary-diagnostics")
-    fitted, rows = fitted_salary_model(spark, folder)
+    fitted, rows = fitted_salary_model(spark, folder, params)
     scored = checkpointed(_scored_salary(fitted, rows.filter(F.col("split") == "test")))
     importance.top_features(
         models.importance_table(fitted, spark).withColumn("run_id", F.lit(0).cast("bigint"))
@@ -388,10 +396,12 @@ def salary_diagnostics(spark: SparkSession, folder: str, out: str | None = None)
     return pairs.withColumn("residual", F.col("actual") - F.col("predicted"))
 
 
-def risk_diagnostics(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def risk_diagnostics(
+    spark: SparkSession, folder: str, out: str | None = None, params: RiskModelParams = RiskModelParams()
+) -> DataFrame:
     """Score the test rows once; write confusion matrix, ROC curve and top features; return AUC."""
     out = out or fresh_path(spark, "risk-diagnostics")
-    fitted, rows, _ = fitted_risk_model(spark, folder)
+    fitted, rows, _ = fitted_risk_model(spark, folder, params)
     scored = checkpointed(_scored_risk(fitted, rows.filter(F.col("split") == "test")))
     importance.top_features(
         models.importance_table(fitted, spark).withColumn("run_id", F.lit(0).cast("bigint"))

@@ -9,6 +9,7 @@ position, so files may list their columns in any order.
 from __future__ import annotations
 
 import functools
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ EXTRACT_HEADERS = {
 }
 
 TYPES = {"record_id": "bigint", "fiscal_year": "int"}
+# Headers read at the same time.
+HEADER_READS = 16
+_MARKS = str.maketrans("", "", '"\ufeff\r')
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 _CSV_OPTIONS = {
@@ -73,19 +77,26 @@ def write_extract_csv(df: DataFrame, path: str, column_order: list[str] | None =
     writer.option("quoteAll", "false").csv(path)
 
 
+def _header(spark: SparkSession, file: str) -> str | None:
+    """The file's first line with text; Spark stops reading there."""
+    first = spark.read.text(file).where("trim(value) != ''").take(1)
+    return first[0]["value"] if first else None
+
+
 def _files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The files under ``path``, those with the same header line together."""
-    names = list(EXTRACT_HEADERS.values())
-    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")
-    fields = F.split(F.translate("value", '"\ufeff\r', ""), ",")
-    headers = lines.where(F.forall(F.array(*map(F.lit, names)), lambda n: F.array_contains(fields, n))).distinct().collect()
-    files = {row["file"]: row["value"] for row in headers}
-    lacking = [f["file"] for f in lines.select("file").distinct().collect() if f["file"] not in files]
-    if lacking:
-        raise MissingColumnsError(f"files without all extract columns in their header: {sorted(lacking)[:5]}")
+    """The files under ``path``, those with the same header line together; files without text are left out."""
+    files = sorted(map(unquote, spark.read.text(path).inputFiles()))
+    with ThreadPoolExecutor(HEADER_READS) as pool:
+        headers = dict(zip(files, pool.map(lambda file: _header(spark, file), files), strict=True))
     groups: dict[str, list[str]] = {}
-    for file, header in sorted(files.items()):
-        groups.setdefault(header, []).append(unquote(file))
+    for file, header in headers.items():
+        if header is None:
+            continue
+        if set(EXTRACT_HEADERS.values()) - set(header.translate(_MARKS).split(",")):
+            raise MissingColumnsError(f"file without all extract columns in its header: {file}")
+        groups.setdefault(header, []).append(file)
+    if not groups:
+        raise MissingColumnsError(f"no file with a header under {path}")
     return list(groups.values())
 
 

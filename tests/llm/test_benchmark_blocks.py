@@ -23,3 +23,14 @@ def test_blocks_do_not_change_what_is_removed(spark):
         {r["doc_id"]: r["text"] and r["text"].split() for r in
          contamination.remove_passages(docs, benchmark, block_words=n).collect()} for n in (500, 60))
     assert two == one == {2: own, 3: own, 4: own, 5: None}
+
+
+def test_blocks_do_not_change_what_is_found(spark):
+    a, b, own = words("a", 30), words("b", 30), words("own", 50)
+    benchmark = spark.createDataFrame([("1", " ".join(a)), ("2", " ".join(b)), (None, " ".join(b[:12]))], "item_id string, text string")
+    rows = [(1, own + a[:12] + b), (1, own), (None, b[:15]), (None, a[:9]), (2, a[5:20] + b[:11])]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in rows] + [(2, None)], "doc_id bigint, text string")
+    one, several = (
+        sorted(map(tuple, contamination.find_passages(docs, benchmark, block_words=n).collect()), key=str) for n in (500, 30))
+    assert several == one == sorted(
+        [(1, 92, 42, ["1", "2"]), (1, 50, 0, []), (None, 15, 15, ["2"]), (None, 9, 0, []), (2, 26, 26, ["1", "2"]), (2, 0, 0, [])], key=str)

@@ -24,7 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wagewise.llm.texts import as_bytes, map_texts
+from wagewise.llm.texts import as_bytes, slices
 from wagewise.session import fresh_path
 
 WINDOW = 10
@@ -170,54 +170,48 @@ def automata(
         yield context.broadcast(PassageAutomaton(block, window))
 
 
+def _finding(automaton: Broadcast, is_last: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Adds the words, spans and items of one block to those noted before; the last block drops the text."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = automaton.value
+        for whole in batches:
+            for batch, texts in slices(whole, as_bytes(whole.column("text"))):
+                n_words, spans, items = [], [], []
+                noted = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist(), strict=True)
+                for text, (known_spans, known_items) in zip(texts, noted, strict=True):
+                    words = words_of(text)
+                    found, names = finder.find(words)
+                    n_words.append(len(words))
+                    spans.append(known_spans + [x for span in found for x in span])
+                    items.append(sorted({*known_items, *(x for x in names if x is not None)}))
+                columns = {"id": batch.column("id"), "n_words": pa.array(n_words, pa.int64()),
+                           "n_hit": pa.array([_covered(_united(x)) for x in spans], pa.int64()), "items": pa.array(items, pa.list_(pa.string()))}
+                if not is_last:
+                    columns |= {"spans": pa.array(spans, pa.list_(pa.int32())), "text": batch.column("text")}
+                yield pa.RecordBatch.from_pydict(columns)
+
+    return find
+
+
 def find_passages(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_words: int = BLOCK_WORDS,
     id_column: str = "doc_id", text_column: str = "text",
 ) -> DataFrame:
-    """Per text: ``n_words``, ``n_hit`` (words inside leaked passages), and the sorted ids of the items leaked.
+    """Per row: ``n_words``, ``n_hit`` (words inside leaked passages), and the sorted ids of the items leaked.
 
-    A null text has no words. Rows that share an id must share a text when the
-    benchmark needs more than one block, as blocks are then put together by id.
+    A null text has no words. Items without an id are found, but can't be named.
+    Every row has a result of its own, also where ids repeat or are null, and
+    however many blocks the benchmark takes.
     """
-    parts = []
-    for automaton in automata(benchmark, window, block_words):
-        def start(automaton: Broadcast = automaton):
-            finder = automaton.value
-
-            def work(texts: list[bytes]) -> list[list]:
-                n_words, spans, items = [], [], []
-                for text in texts:
-                    words = words_of(text)
-                    found, names = finder.find(words)
-                    n_words.append(len(words))
-                    spans.append(",".join(f"{a}:{b}" for a, b in found))
-                    items.append(pa_list(names))
-                return [n_words, spans, pa.array(items, pa.list_(pa.string()))]
-
-            return work
-
-        parts.append(map_texts(docs, "n_words bigint, spans string, items array<string>", start, id_column, text_column))
-    found = parts[0]
-    if len(parts) > 1:
-        for part in parts[1:]:
-            found = found.unionByName(part)
-        found = found.groupBy(id_column).agg(
-            F.max("n_words").alias("n_words"),
-            F.array_join(F.collect_list(F.nullif("spans", F.lit(""))), ",").alias("spans"),
-            F.flatten(F.collect_list("items")).alias("items"),
-        )
-    span = "transform(filter(split(spans, ','), x -> x != ''), x -> struct(" \
-           "int(split_part(x, ':', 1)) AS first, int(split_part(x, ':', 2)) AS last))"
-    covered = f"""aggregate(array_sort({span}), struct(0L AS n, 0 AS reach),
-        (done, x) -> struct(done.n + greatest(0, x.last - greatest(x.first, done.reach)) AS n,
-                            greatest(done.reach, x.last) AS reach), done -> done.n)"""
-    return found.select(id_column, "n_words", F.expr(covered).alias("n_hit"),
-                        F.array_sort(F.array_distinct("items")).alias("items"))
-
-
-def pa_list(names: set[str | None]) -> list[str]:
-    """Items without an id are found, but can't be named."""
-    return sorted(x for x in names if x is not None)
+    kind = docs.schema[id_column].dataType.simpleString()
+    fields = f"id {kind}, n_words bigint, n_hit bigint, items array<string>"
+    found = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"),
+                        F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
+    finders = list(automata(benchmark, window, block_words))
+    for i, automaton in enumerate(finders, 1):
+        is_last = i == len(finders)
+        found = found.mapInArrow(_finding(automaton, is_last), fields + ("" if is_last else ", spans array<int>, text string"))
+    return found.withColumnRenamed("id", id_column)
 
 
 def remove_passages(

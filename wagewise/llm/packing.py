@@ -4,7 +4,10 @@ Documents are packed as they come, by bounded-space online best fit: a fixed
 number of sequences is open, kept in a bitset by free space; a piece goes where
 the least room is left over; where none has room, a new sequence opens, and the
 fullest open one closes if there are too many. Each task packs the documents it
-reads, so nothing is shuffled and a task's memory doesn't grow with its input.
+reads, so no text is shuffled and a task's memory doesn't grow with its input.
+
+Sequences that a task leaves with room are then packed into each other in the
+same way, so that many tasks need hardly more sequences than one.
 """
 
 from __future__ import annotations
@@ -24,9 +27,13 @@ from pyspark.sql import functions as F
 from tiktoken import Encoding
 
 from wagewise.llm.texts import as_bytes
+from wagewise.session import fresh_path
 
 SEQUENCE_TOKENS = 1024
 OPEN_SEQUENCES = 256
+# Sequences used up to this share are packed again, by tasks of so many at most.
+MOST_USED = 0.95
+LOOSE_SEQUENCES = 100_000
 END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 # How byte_bpe_50k cuts a text before it merges bytes, and its one special token.
@@ -142,9 +149,6 @@ def pack(
     token alone. Every row is a document of its own, also where ids repeat or are
     null. ``tokenizer_path`` is a file of byte-pair ranks on every machine; it
     defaults to TOKENIZER_FILE in the folder that TOKENIZER_DIR names.
-
-    A task that runs again packs alike only if it gets its rows in the same
-    order: pass a stored table, not the outcome of a shuffle.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     end = array("I", [end_token]).tobytes()
@@ -176,4 +180,36 @@ def pack(
     kind = docs.schema[id_column].dataType.simpleString()
     fields = "piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint"
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return source.mapInArrow(run, f"`{id_column}` {kind}, {fields}" + ", tokens array<int>" * with_tokens)
+    packed = source.mapInArrow(run, f"`{id_column}` {kind}, {fields}" + ", tokens array<int>" * with_tokens)
+    stored = fresh_path(docs.sparkSession, "packed-pieces")
+    packed.write.parquet(stored)  # a task that runs again may get its rows in another order
+    return _with_room_filled(docs.sparkSession.read.parquet(stored), capacity)
+
+
+def _with_room_filled(pieces: DataFrame, capacity: int) -> DataFrame:
+    """Moves whole sequences into the room that others have left."""
+    spark = pieces.sparkSession
+    loose = pieces.groupBy("sequence_id").agg(F.sum("length").alias("used")).where(F.col("used") <= capacity * MOST_USED)
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        room, owners = None, {}
+        for batch in batches:
+            rows = []
+            for sequence, used in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                room = room or OpenSequences(capacity, LOOSE_SEQUENCES)
+                place, before = room.place(used)
+                rows.append((sequence, owners.setdefault(place, sequence), before))
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)] if rows else
+                                             [pa.array([], pa.int64())] * 3, ["sequence_id", "into", "before"])
+
+    path = fresh_path(spark, "loose-sequences")
+    loose.write.parquet(path)
+    loose = spark.read.parquet(path)
+    n_tasks = 1 + loose.count() // LOOSE_SEQUENCES
+    path = fresh_path(spark, "moved-sequences")
+    # The fullest first; each task gets sequences of all sizes.
+    loose.repartition(n_tasks, "sequence_id").sortWithinPartitions(F.desc("used"), "sequence_id").mapInArrow(
+        join, "sequence_id bigint, into bigint, before bigint").where("sequence_id != into").write.parquet(path)
+    moved = pieces.join(spark.read.parquet(path), "sequence_id", "left")
+    place = {"sequence_id": F.coalesce("into", "sequence_id"), "offset": F.col("offset") + F.coalesce("before", F.lit(0))}
+    return moved.select(*(place[c].alias(c) if c in place else F.col(f"`{c}`") for c in pieces.columns))

@@ -109,12 +109,13 @@ def find_personal_data(
     path = fresh_path(spark, "personal-spans")
     known.select("id", "version", "kind", "start", "end").write.parquet(path)
     known = spark.read.parquet(path)
-    seeds = known.groupBy("id", "version").agg(F.collect_list(F.struct("start", "end")).alias("seeds"))
+    seeds = known.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(F.struct("start", "end")).alias("seeds"))
     path = fresh_path(spark, "personal-instances")
     overlapping = F.filter("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     in_order = Window.partitionBy("id", "version").orderBy("start")
     word = F.lower(F.regexp_extract("before", r"(\S+)$", 1))
-    placed.where("kind = 'token'").join(seeds, ["id", "version"], "left").select(
+    placed.where("kind = 'token'").join(
+        seeds, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left").select(
         "id", "version", "start", "end", "match", F.nullif(word, F.lit("")).alias("word"),
         F.array_min(F.transform(overlapping, lambda s: s["start"])).alias("seed"),
     ).select(

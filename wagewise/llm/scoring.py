@@ -3,7 +3,8 @@
 The longest context that knows what comes next predicts it, and escapes to a
 shorter one otherwise:
 
-- A line that training texts hold is predicted whole, and else by its words.
+- A text goes on with a line or ends. A line that training texts hold is
+  predicted whole, and else by its words.
 - A word that they hold is predicted whole, and else by its bytes.
 - A byte is predicted from the bytes before it in its word, at most MAX_CONTEXT.
   These contexts form a trie, kept as a table of context-and-symbol strings with
@@ -145,20 +146,21 @@ def scores(texts: list[bytes], keys: np.ndarray, values: np.ndarray, totals: Tot
     end_of_line, end_of_text = value(np.array([END_OF_LINE, END_OF_TEXT]))
     spelled = np.add.reduceat(value(p.strings), p.spelling) if len(p.words) else n
     escape = totals.distinct_tokens + 1
-    all_symbols = totals.tokens + end_of_line + escape
+    all_symbols = totals.tokens - end_of_text + end_of_line + 1 + escape
     word = np.log10((n + escape * 10.0**spelled) / all_symbols + 1e-300)
     word = np.where(n > 0, word, np.log10(escape / all_symbols) + spelled)
     line_of = np.repeat(np.arange(len(p.line_at)), p.words_per_line)
     by_words = np.bincount(line_of, word[p.word_at], len(p.line_at)) + np.log10((end_of_line + 1) / all_symbols)
     whole, escape = n_lines[p.line_at], totals.distinct_lines + 1
     line = np.where(whole > 0, np.log10(whole + escape * 10.0**by_words + 1e-300), np.log10(escape) + by_words)
-    line -= np.log10(totals.lines + escape)
+    all_lines = totals.lines + end_of_text + 1 + escape  # a text goes on with a line or ends
+    line -= np.log10(all_lines)
     text_of_word = np.repeat(np.arange(len(texts)), p.words_per_text)
     text_of_line = np.repeat(np.arange(len(texts)), p.lines_per_text)
     known = np.bincount(text_of_word, (n > 0)[p.word_at], len(texts)) + (end_of_text > 0)
     base = np.bincount(text_of_word, np.log10(n + 1)[p.word_at], len(texts)) + np.log10(end_of_text + 1)
     base -= (p.words_per_text + 1) * np.log10(totals.tokens + totals.distinct_tokens + 1)
-    score = np.bincount(text_of_line, line, len(texts)) + np.log10((end_of_text + 1) / all_symbols)
+    score = np.bincount(text_of_line, line, len(texts)) + np.log10((end_of_text + 1) / all_lines)
     return [known.astype(np.int64), base, score]
 
 

@@ -2,7 +2,8 @@
 
 Texts that are equal form a group and stay together. Groups are bundled by hash
 into a fixed number of units, so the list to place is bounded however many
-documents there are; a group too large for that is split into several units.
+documents there are. A large group is a unit of its own; only one that exceeds a
+whole shard is split into several.
 Each unit, the largest first, goes to the shard whose residual capacity has the
 highest dot product with the unit's bytes, tokens and rows.
 """
@@ -18,8 +19,8 @@ from wagewise.session import fresh_path
 
 SHARDS = 8
 UNITS = 4096
-# A group larger than this share of a shard, in bytes, tokens or rows, is split.
-GROUP_SHARE = 1 / 4
+# A group larger than this share of a shard, in bytes, tokens or rows, is counted in pieces of about that size.
+PIECE_SHARE = 1 / 16
 
 
 def place(sizes: np.ndarray, shards: int) -> np.ndarray:
@@ -54,22 +55,27 @@ def assign_shards(
 
     resources = [F.sum("size").alias("size"), F.sum("tokens").alias("tokens"), F.count("*").alias("n")]
     total = rows.agg(*resources).first()
-    share = F.greatest(*(F.col(c) / F.lit(max(total[c] or 0, 1)) for c in ("size", "tokens", "n"))) * shards / GROUP_SHARE
-    large = (  # at most 3 * shards / GROUP_SHARE groups
-        rows.groupBy("group").agg(*resources).withColumn("parts", F.ceil(share).cast("bigint"))
-        .where("parts > 1").select("group", "parts")
+    share = F.greatest(*(F.col(c) / F.lit(max(total[c] or 0, 1)) for c in ("size", "tokens", "n"))) * shards
+    large = (  # at most 3 * shards / PIECE_SHARE groups
+        rows.groupBy("group").agg(*resources).where(share > PIECE_SHARE)
+        .select("group", F.ceil(share / PIECE_SHARE).cast("bigint").alias("pieces"), (share > 1).alias("split"))
     )
-    unit = F.when(F.col("parts").isNull(), F.pmod(F.col("group"), F.lit(units))).otherwise(
-        units + F.pmod(F.xxhash64("group", F.pmod(F.xxhash64("id"), "parts")), F.lit(units)))
-    rows = rows.join(F.broadcast(large), "group", "left").withColumn("unit", unit)
+    # A piece is numbered by one task. The pieces of a group are one unit, unless the group exceeds a shard.
+    piece = F.coalesce(F.pmod(F.xxhash64("id"), "pieces"), F.lit(0))
+    unit = F.when(F.col("pieces").isNull(), F.pmod(F.col("group"), F.lit(units))).otherwise(
+        units + F.pmod(F.xxhash64("group", F.when(F.col("split"), F.col("piece")).otherwise(0)), F.lit(1 << 40)))
+    rows = rows.join(F.broadcast(large), "group", "left").withColumn("piece", piece).withColumn("unit", unit)
 
-    sums = rows.groupBy("unit").agg(*resources).orderBy("unit").collect()
-    chosen = place(np.array([r[1:] for r in sums], float).reshape(-1, 3), shards).tolist()
+    sums: dict[int, list] = {}
+    for row in rows.groupBy("unit", "piece").agg(*resources).orderBy("unit", "piece").collect():
+        sums.setdefault(row["unit"], []).append(row)
+    sizes = np.array([[sum(r[c] for r in pieces) for c in ("size", "tokens", "n")] for pieces in sums.values()], float)
     filled, placed = [0] * shards, []
-    for row, shard in zip(sums, chosen, strict=True):
-        placed.append((row["unit"], shard, filled[shard]))
-        filled[shard] += row["n"]
-    units_placed = spark.createDataFrame(placed, "unit bigint, shard int, before bigint")
-    within = F.row_number().over(Window.partitionBy("unit").orderBy("id", "text_crc32")) - 1
-    return rows.join(F.broadcast(units_placed), "unit").select(
+    for pieces, shard in zip(sums.values(), place(sizes.reshape(-1, 3), shards).tolist(), strict=True):
+        for row in pieces:
+            placed.append((row["unit"], row["piece"], shard, filled[shard]))
+            filled[shard] += row["n"]
+    places = spark.createDataFrame(placed, "unit bigint, piece bigint, shard int, before bigint")
+    within = F.row_number().over(Window.partitionBy("unit", "piece").orderBy("id", "text_crc32")) - 1
+    return rows.join(F.broadcast(places), ["unit", "piece"]).select(
         F.col("id").alias(id_column), "size", "text_crc32", "shard", (F.col("before") + within).alias("slot"))

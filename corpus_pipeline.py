@@ -35,9 +35,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the least id."""
-    copies = near_duplicates.near_duplicates(docs.select("doc_id", "text")).where(~F.col("kept")).select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies, the fullest document; of equally full ones that with the greatest id.
+
+    A repeated line has stayed in one document only. That makes this document
+    fuller than its near copies, so the line is not lost with it. Rows equal in id
+    and text are one document.
+    """
+    path = fresh_path(spark, "corpus-copies")
+    near_duplicates.near_duplicates(docs.select("doc_id", "text")).where("component_id IS NOT NULL").write.parquet(path)
+    found = spark.read.parquet(path)
+    fullest = found.groupBy("component_id").agg(F.max(F.struct("n_shingles", "doc_id"))["doc_id"].alias("kept_id"))
+    copies = found.join(fullest, "component_id").where("doc_id != kept_id").select("doc_id").distinct()
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    repeated = found.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_anti")
+    return once.unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(docs.columns)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

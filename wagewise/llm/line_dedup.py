@@ -1,9 +1,11 @@
 """Corpus-wide removal of repeated lines.
 
-Only hashes of lines travel. They are range-partitioned and sorted by hash,
-document and position, so that one pass over the sorted table finds how many
-documents hold a line and which is to keep it. A very common line spreads over
-several ranges, as the document belongs to the range key.
+Texts are split into lines once, and only hashes of lines travel. They are
+range-partitioned and sorted by hash, document and position. One pass over each
+sorted range meets the first occurrence of every line in every document, and so
+finds how many documents hold a line and which is to keep it. A very common line
+spreads over several ranges, as the document belongs to the range key; each range
+then adds one row to its count.
 
 The outcome is one compressed bitmap per document that loses lines: the runs of
 lines it keeps. Texts are only put together again where they are wanted.
@@ -15,7 +17,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wagewise.session import fresh_path
@@ -57,14 +59,12 @@ def keep_bitmaps(
     )
     lines = whole.select("id", "version", "n_lines", F.posexplode("lines").alias("position", "line")).where(F.length("line") >= min_chars)\
         .withColumn("key", line_key(F.col("line"))).where(F.length("key") >= min_chars)
-    (
-        lines.select("id", "version", "n_lines", "position", F.xxhash64("key").alias("hash"), F.xxhash64(F.lit(1), "key").alias("check"))
-        .repartitionByRange("hash", "id").sortWithinPartitions("hash", "check", F.desc("id"), "version", "position")
-        .write.parquet(stored)
-    )
+    lines.select("id", "version", "n_lines", "position", F.xxhash64("key").alias("hash"),
+                 F.xxhash64(F.lit(1), "key").alias("check")).write.parquet(stored)
     hashes = spark.read.parquet(stored)
+    in_document = Window.partitionBy("hash", "id", "check", "version").orderBy("position")  # each lies within one range
     repeated = (
-        hashes.groupBy("hash", "check", "id", "version").agg(F.lit(1).alias("one"))
+        hashes.repartitionByRange("hash", "id").withColumn("nth", F.row_number().over(in_document)).where("nth = 1")
         .groupBy("hash", "check").agg(F.count("*").alias("documents"), F.max("id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )

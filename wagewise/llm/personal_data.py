@@ -81,6 +81,25 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(sign, found).otherwise(F.array().cast("array<struct<kind:string,gap:int,match:string,before:string>>"))
 
 
+def _with_seeds(tokens: DataFrame, known: DataFrame) -> DataFrame:
+    """``tokens`` with the column ``seed``: the start of the known span that a token shares characters with, or null.
+
+    Known spans that overlap are one. Tokens of a text don't overlap. One sweep in
+    each direction over a text's tokens and spans is enough, however many it has.
+    """
+    both = tokens.withColumn("known", F.lit(False)).unionByName(
+        known.select("id", "version", "start", "end", F.lit(True).alias("known")), allowMissingColumns=True)
+    text = Window.partitionBy("id", "version")
+    forward = text.orderBy("start", F.desc("known"))
+    reach = F.max(F.when(F.col("known"), F.col("end"))).over(forward.rowsBetween(Window.unboundedPreceding, -1))
+    opened = F.when(F.col("known") & (F.coalesce("reach", F.lit(0)) <= F.col("start")), F.col("start"))
+    following = F.last(F.when(F.col("known"), F.col("start")), ignorenulls=True).over(text.orderBy(F.desc("start"), "known"))
+    swept = both.withColumn("reach", reach).withColumn("opened", opened).select(
+        "*", F.last("opened", ignorenulls=True).over(forward).alias("current"), following.alias("following"))
+    seed = F.when(F.col("reach") > F.col("start"), F.col("current")).when(F.col("following") < F.col("end"), F.col("following"))
+    return swept.where("NOT known").select(*tokens.columns, seed.alias("seed"))
+
+
 def find_personal_data(
     docs: DataFrame, min_instances: int = MIN_INSTANCES, min_confidence: float = MIN_CONFIDENCE,
     id_column: str = "doc_id", text_column: str = "text",
@@ -109,16 +128,11 @@ def find_personal_data(
     path = fresh_path(spark, "personal-spans")
     known.select("id", "version", "kind", "start", "end").write.parquet(path)
     known = spark.read.parquet(path)
-    seeds = known.groupBy(F.col("id").alias("_id"), F.col("version").alias("_version")).agg(F.collect_list(F.struct("start", "end")).alias("seeds"))
     path = fresh_path(spark, "personal-instances")
-    overlapping = F.filter("seeds", lambda s: (s["start"] < F.col("end")) & (s["end"] > F.col("start")))
     in_order = Window.partitionBy("id", "version").orderBy("start")
     word = F.lower(F.regexp_extract("before", r"(\S+)$", 1))
-    placed.where("kind = 'token'").join(
-        seeds, F.col("id").eqNullSafe(F.col("_id")) & (F.col("version") == F.col("_version")), "left").select(
-        "id", "version", "start", "end", "match", F.nullif(word, F.lit("")).alias("word"),
-        F.array_min(F.transform(overlapping, lambda s: s["start"])).alias("seed"),
-    ).select(
+    tokens = placed.where("kind = 'token'").select("id", "version", "start", "end", "match", F.nullif(word, F.lit("")).alias("word"))
+    _with_seeds(tokens, known).select(
         "*", F.last("word", ignorenulls=True).over(in_order).alias("pattern"),
         (F.col("word").isNotNull() | ~F.lag("seed").over(in_order).eqNullSafe(F.col("seed"))).cast("int").alias("first"),
     ).withColumn("nth", F.sum("first").over(in_order)).where("pattern IS NOT NULL").groupBy("id", "version", "nth").agg(

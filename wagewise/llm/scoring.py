@@ -1,23 +1,17 @@
 """Language-model scores by prediction by partial matching, trained on the corpus itself.
 
-The longest context that knows what comes next predicts it, and escapes to a
-shorter one otherwise:
-
-- A text goes on with a line or ends. A line that training texts hold is
-  predicted whole, and else by its words.
-- A word that they hold is predicted whole, and else by its bytes.
-- A byte is predicted from the bytes before it in its word, at most MAX_CONTEXT.
-  These contexts form a trie, kept as a table of context-and-symbol strings with
-  their counts. Where a symbol is new in a context, the model drops the context's
-  first byte; symbols of the longer context are excluded from the shorter.
-
-The chance of an escape is the number of distinct things seen in a context
-against all seen there. White space counts only as the end of a word or line.
-
-A word or line costs the same wherever it stands. Documents are dealt to blocks;
-a block asks only for its own distinct lines, words and strings, so neither the
-trie nor the vocabulary has to fit anywhere as a whole. Words and lines are
-compared by 62-bit hashes.
+Every byte of a text, and its end, is predicted from the bytes before it, at most
+MAX_CONTEXT; contexts run on across words and lines. The longest context that
+knows what comes next predicts it. Where a symbol is new in a context, the model
+escapes: it drops the context's first byte, and symbols of the longer context are
+excluded from the shorter. The chance of an escape is the number of distinct
+symbols seen in a context against all seen there. A symbol that no context knows
+has an equal share of what is left.
+
+The contexts form a trie, kept as a table of context-and-symbol strings with their
+counts. Documents are dealt to blocks; a block asks only for its own distinct
+strings and words, so neither the trie nor the vocabulary has to fit anywhere as a
+whole. Words, which the base score needs, are compared by 62-bit hashes.
 """
 
 from __future__ import annotations
@@ -30,19 +24,22 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wagewise.llm.texts import LOWER, WHITE_SPACE, as_bytes, mixed, slices, word_hashes
+from wagewise.llm.texts import LOWER, WHITE_SPACE, as_bytes, slices, word_hashes
 from wagewise.session import fresh_path
 
-MAX_CONTEXT = 4
+MAX_CONTEXT = 5
 BLOCK_BYTES = 128 << 20
-# Bytes that words can consist of, and the end of a word.
-SYMBOLS = 256 - len(WHITE_SPACE) + 1
+# Texts are handled in slices of so many bytes; each byte takes some 80 bytes of working memory.
+SLICE_BYTES = 1 << 19
+# The symbol for a text's end, which is also the context of its first byte; no UTF-8 text has this byte.
+END = 255
+# Bytes that lower-cased texts can consist of, and the end.
+SYMBOLS = 256 - 26
 
 _TO_SPACES = bytes(32 if c in WHITE_SPACE else c for c in LOWER)
-# Keys of words start with the bits 10, those of lines with 11, those of strings with 0.
-_WORD, _LINE, _HASH = np.uint64(2 << 62), np.uint64(3 << 62), np.uint64((1 << 62) - 1)
-FIRST_LINE_KEY = -(1 << 62)
-END_OF_LINE, END_OF_TEXT = np.array([2 << 62, (2 << 62) + 1], np.uint64).astype(np.int64)
+# Keys of words start with the bits 10, those of strings with 0.
+_WORD, _HASH = np.uint64(2 << 62), np.uint64((1 << 62) - 1)
+END_OF_TEXT = np.array([(2 << 62) + 1], np.uint64).astype(np.int64)
 
 
 def _span(codes: np.ndarray) -> np.ndarray:
@@ -57,110 +54,80 @@ def _last(codes: np.ndarray, n: int) -> np.ndarray:
 
 def sums(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in ascending order, each with the sum of its counts."""
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, np.concatenate(counts), len(distinct))
-
-
-@dataclass
-class Parsed:
-    """Texts as places in the sorted keys of their distinct lines and words.
-
-    ``strings`` has the codes of the context-and-symbol strings that spell the
-    distinct words, in a row; ``spelling`` tells where each word's begin.
-    """
-
-    words: np.ndarray
-    word_at: np.ndarray
-    words_per_line: np.ndarray
-    lines: np.ndarray
-    line_at: np.ndarray
-    lines_per_text: np.ndarray
-    words_per_text: np.ndarray
-    strings: np.ndarray
-    spelling: np.ndarray
-
-
-def parse(texts: list[bytes]) -> Parsed:
-    hashes, words_per_text = word_hashes(texts)
-    words, first_at, word_at = np.unique(hashes & _HASH | _WORD, return_index=True, return_inverse=True)
-    raw = np.frombuffer(b" " + b" ".join([*texts, b""]), np.uint8)
-    data = np.frombuffer(raw.tobytes().translate(_TO_SPACES), np.uint8)
-    space = data == 32
-    starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
-    ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-
-    owner = np.repeat(np.arange(len(texts)), words_per_text)
-    breaks = np.cumsum(raw == 10)[starts]
-    new = np.ones(len(starts), bool)
-    new[1:] = (breaks[1:] != breaks[:-1]) | (owner[1:] != owner[:-1])
-    line_starts = np.flatnonzero(new)
-    words_per_line = np.diff(np.append(line_starts, len(starts)))
-    place = np.arange(len(starts)) - np.repeat(line_starts, words_per_line)
-    placed = mixed(hashes + place.astype(np.uint64) * _HASH)
-    sums = np.add.reduceat(placed, line_starts) if len(starts) else placed
-    lines, line_at = np.unique(mixed(sums) & _HASH | _LINE, return_inverse=True)
-
-    first, length = starts[first_at], (ends - starts)[first_at] + 1  # a word's last symbol is the space after it
-    spelling = np.cumsum(length) - length
-    i = np.arange(length.sum()) - np.repeat(spelling, length)
-    symbol = np.repeat(first, length) + i
-    span = np.minimum(i + 1, MAX_CONTEXT) + 1
-    strings = np.int64(1) << 8 * span
-    for back in range(MAX_CONTEXT + 1):
-        strings |= np.where(back < span, data[np.maximum(symbol - back, 0)].astype(np.int64) << (8 * back), 0)
-    return Parsed(words.astype(np.int64), word_at, words_per_line, lines.astype(np.int64), line_at,
-                  np.bincount(owner[line_starts], minlength=len(texts)), words_per_text, strings, spelling)
+    key, count = np.concatenate(keys), np.concatenate(counts)
+    keys.clear()  # the parts are no longer needed, and take as much memory as the whole
+    counts.clear()
+    order = np.argsort(key)
+    key, count = key[order], count[order]
+    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
+    return key[first], np.add.reduceat(count, first)
+
+
+def parts(batch: pa.RecordBatch, text_column: int) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The batch in small parts, with their texts; only few texts are copied at a time."""
+    for i in range(0, batch.num_rows, 256):
+        some = batch.slice(i, 256)
+        yield from slices(some, as_bytes(some.column(text_column)), SLICE_BYTES)
+
+
+def strings(texts: list[bytes]) -> np.ndarray:
+    """The code of the context-and-symbol string at every byte and at the end of each text, in a row."""
+    end = bytes([END])
+    data = np.frombuffer(end + end.join([*texts, b""]).translate(LOWER), np.uint8).astype(np.int64)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    place = np.arange(len(data) - 1) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    codes = data[1:].copy()
+    for back in range(1, MAX_CONTEXT + 1):
+        codes[back - 1 :] |= data[: max(len(data) - back, 0)] << (8 * back)
+    bits = 8 * (np.minimum(place + 1, MAX_CONTEXT) + 1)
+    one = np.int64(1) << bits
+    return (codes & (one - 1)) | one
+
+
+def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every word, and each text's number of words."""
+    hashes, n_words = word_hashes(texts)
+    return (hashes & _HASH | _WORD).astype(np.int64), n_words
 
 
 def counted(texts: list[bytes], learn: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of all lines, words and strings of the texts, and how often those to ``learn`` (1, else 0) hold them."""
-    p = parse(texts)
-    in_words = np.bincount(p.word_at, np.repeat(learn, p.words_per_text), len(p.words))
-    in_lines = np.bincount(p.line_at, np.repeat(learn, p.lines_per_text), len(p.lines))
-    spelled = np.repeat(in_words, np.diff(np.append(p.spelling, len(p.strings))))
-    ends = np.array([END_OF_LINE, END_OF_TEXT]), np.array([learn @ p.lines_per_text, learn.sum()])
-    return sums([p.words, p.lines, p.strings, ends[0]], [in_words, in_lines, spelled, ends[1]])
+    """Keys of all words and strings of the texts, and how often those to ``learn`` (1, else 0) hold them."""
+    keys, counts = [END_OF_TEXT], [np.array([learn.sum()])]
+    for use in (0, 1):
+        own = [t for t, x in zip(texts, learn, strict=True) if x == use]
+        for found in (_words(own)[0], strings(own)) if own else ():
+            distinct, n = np.unique(found, return_counts=True)
+            keys.append(distinct)
+            counts.append(n * use)
+    return sums(keys, counts)
 
 
 @dataclass(frozen=True)
 class Totals:
-    """Of the training texts: words and ends of texts, lines, and how many distinct ones."""
+    """Words and ends of the training texts, and how many distinct ones."""
 
     tokens: int
     distinct_tokens: int
-    lines: int
-    distinct_lines: int
 
 
 def scores(texts: list[bytes], keys: np.ndarray, values: np.ndarray, totals: Totals) -> list[np.ndarray]:
     """Words known in training, base score and score of each text.
 
-    ``keys`` is sorted and has all of the texts' lines, words and strings;
-    ``values`` their training counts, for strings the log10 probability of the last symbol.
+    ``keys`` is sorted and has all of the texts' words and strings; ``values``
+    their training counts, for strings the log10 probability of the last symbol.
     """
     def value(of: np.ndarray) -> np.ndarray:
-        return values[np.searchsorted(keys, of)]
-
-    p = parse(texts)
-    n, n_lines = value(p.words), value(p.lines)
-    end_of_line, end_of_text = value(np.array([END_OF_LINE, END_OF_TEXT]))
-    spelled = np.add.reduceat(value(p.strings), p.spelling) if len(p.words) else n
-    escape = totals.distinct_tokens + 1
-    all_symbols = totals.tokens - end_of_text + end_of_line + 1 + escape
-    word = np.log10((n + escape * 10.0**spelled) / all_symbols + 1e-300)
-    word = np.where(n > 0, word, np.log10(escape / all_symbols) + spelled)
-    line_of = np.repeat(np.arange(len(p.line_at)), p.words_per_line)
-    by_words = np.bincount(line_of, word[p.word_at], len(p.line_at)) + np.log10((end_of_line + 1) / all_symbols)
-    whole, escape = n_lines[p.line_at], totals.distinct_lines + 1
-    line = np.where(whole > 0, np.log10(whole + escape * 10.0**by_words + 1e-300), np.log10(escape) + by_words)
-    all_lines = totals.lines + end_of_text + 1 + escape  # a text goes on with a line or ends
-    line -= np.log10(all_lines)
-    text_of_word = np.repeat(np.arange(len(texts)), p.words_per_text)
-    text_of_line = np.repeat(np.arange(len(texts)), p.lines_per_text)
-    known = np.bincount(text_of_word, (n > 0)[p.word_at], len(texts)) + (end_of_text > 0)
-    base = np.bincount(text_of_word, np.log10(n + 1)[p.word_at], len(texts)) + np.log10(end_of_text + 1)
-    base -= (p.words_per_text + 1) * np.log10(totals.tokens + totals.distinct_tokens + 1)
-    score = np.bincount(text_of_line, line, len(texts)) + np.log10((end_of_text + 1) / all_lines)
+        distinct, place = np.unique(of, return_inverse=True)
+        return values[np.searchsorted(keys, distinct)][place]
+
+    words, n_words = _words(texts)
+    n, end_of_text = value(words), value(END_OF_TEXT)[0]
+    text_of_word = np.repeat(np.arange(len(texts)), n_words)
+    known = np.bincount(text_of_word, n > 0, len(texts)) + (end_of_text > 0)
+    base = np.bincount(text_of_word, np.log10(n + 1), len(texts)) + np.log10(end_of_text + 1)
+    base -= (n_words + 1) * np.log10(totals.tokens + totals.distinct_tokens + 1)
+    symbols = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+    score = np.bincount(np.repeat(np.arange(len(texts)), symbols), value(strings(texts)), len(texts))
     return [known.astype(np.int64), base, score]
 
 
@@ -231,7 +198,7 @@ def score_texts(
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, counts, block = [], [], None
         for batch in batches:
-            for part, texts in slices(batch, as_bytes(batch.column(0))):
+            for part, texts in parts(batch, 0):
                 block = part.column(2)[0].as_py()
                 more = counted(texts, np.array(part.column(1).to_pylist(), float))
                 keys.append(more[0])
@@ -246,15 +213,13 @@ def score_texts(
                     [pa.array(np.full(len(part), block, np.int32)), pa.array(part),
                      pa.array(n[i : i + 100_000].astype(np.int64))], ["block", "key", "n"])
 
-    path = fresh_path(spark, "block-words")
+    path = fresh_path(spark, "block-strings")
     rows.select("text", "learn", "block").repartitionById(blocks, "block").mapInArrow(
         count, "block int, key bigint, n bigint").write.parquet(path)
     asked = spark.read.parquet(path)
     known = asked.groupBy("key").agg(F.sum("n").alias("n"))
-    is_line, is_token = F.col("key").between(FIRST_LINE_KEY, -1), (F.col("key") < FIRST_LINE_KEY) & (F.col("key") != int(END_OF_LINE))
     totals = Totals(*known.where("key < 0").agg(
-        *(F.coalesce(f, F.lit(0)) for kind in (is_token, is_line)
-          for f in (F.sum(F.when(kind, F.col("n"))), F.count_if(kind & (F.col("n") > 0))))).first())
+        F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first())
     pairs = np.zeros((256, 256))
     last_two = F.col("key").bitwiseAND(0xFFFF)
     for pair, n in asked.where("key >= 0").groupBy(last_two).agg(F.sum("n")).collect():
@@ -284,7 +249,7 @@ def score_texts(
                 order = np.argsort(keys)
                 keys, values = keys[order], values[order]
             batch = batch.slice(n)
-            for part, texts in slices(batch, as_bytes(batch.column("text"))):
+            for part, texts in parts(batch, 4):
                 n_tokens = [len(t.translate(_TO_SPACES).split()) + 1 for t in texts]
                 found = scores(texts, keys, values, totals)
                 yield pa.RecordBatch.from_arrays(

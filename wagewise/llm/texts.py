@@ -100,11 +100,13 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.large_string()).cast(pa.large_binary()).to_pylist()]
 
 
-def slices(batch: pa.RecordBatch, texts: list[bytes]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """The batch in parts whose texts have about SLICE_BYTES; a longer text is alone."""
+def slices(
+    batch: pa.RecordBatch, texts: list[bytes], most: int = SLICE_BYTES,
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """The batch in parts whose texts have about ``most`` bytes; a longer text is alone."""
     start, size = 0, 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > SLICE_BYTES:
+        if size and size + len(text) > most:
             yield batch.slice(start, i - start), texts[start:i]
             start, size = i, 0
         size += len(text) + 64

@@ -102,3 +102,13 @@ def test_no_rows(spark, scratch):
     empty = spark.createDataFrame([], "record_id bigint, a int, b double, c string, y double")
     trees, r2 = fitted(empty, SMALL)
     assert boosting.leaves(trees) == [] and np.isnan(r2).all()
+
+
+def test_a_pass_goes_over_distinct_inputs(rows):
+    enc = boosting.fit_encoding(rows, SPEC)
+    placed = boosting.placed(rows.unionByName(rows.withColumn("record_id", F.col("record_id") + 900)), enc)
+    blocks = boosting.encoded(placed, enc, "y").rdd.mapPartitions(boosting.opened).collect()
+    assert sum(len(b["label"]) for b in blocks) == 1800
+    inputs = np.hstack([b["codes"] for b in blocks])
+    assert inputs.shape[1] == len(np.unique(inputs, axis=1).T) <= 900
+    assert sum(b["label"].sum() for b in blocks) == pytest.approx(2 * rows.agg(F.sum("y")).first()[0])

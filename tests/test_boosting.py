@@ -112,3 +112,20 @@ def test_a_pass_goes_over_distinct_inputs(rows):
     inputs = np.hstack([b["codes"] for b in blocks])
     assert inputs.shape[1] == len(np.unique(inputs, axis=1).T) <= 900
     assert sum(b["label"].sum() for b in blocks) == pytest.approx(2 * rows.agg(F.sum("y")).first()[0])
+
+
+def test_a_pass_gives_two_levels(spark, rows, monkeypatch):
+    def grown(group):
+        spark.sparkContext.setJobGroup(group, group)
+        trees, r2 = fitted(rows, replace(SMALL, max_depth=4, row_sample=0.8, column_sample=0.8))
+        spark.sparkContext.setJobGroup(None, None)
+        return trees, r2, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    trees, r2, jobs = grown("two levels a pass")
+    monkeypatch.setattr(boosting, "PAIR_SUMS", 0)
+    single, single_r2, single_jobs = grown("one level a pass")
+    assert single_jobs - jobs >= SMALL.trees
+    assert r2 == pytest.approx(single_r2, nan_ok=True)
+    # Splits into the same two sides may have them swapped, so leaves are compared by their rows.
+    leaves, expected = (sorted((tree, n, total) for tree, _, n, total, _ in boosting.leaves(t)) for t in (trees, single))
+    assert np.array(leaves) == pytest.approx(np.array(expected), abs=1e-6)

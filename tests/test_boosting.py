@@ -129,3 +129,29 @@ def test_a_pass_gives_two_levels(spark, rows, monkeypatch):
     # Splits into the same two sides may have them swapped, so leaves are compared by their rows.
     leaves, expected = (sorted((tree, n, total) for tree, _, n, total, _ in boosting.leaves(t)) for t in (trees, single))
     assert np.array(leaves) == pytest.approx(np.array(expected), abs=1e-6)
+
+
+def test_rows_reach_the_leaves_that_their_codes_lead_to():
+    rng, sizes = np.random.default_rng(3), [9, 9, 5, 5]
+    encoding = boosting.Encoding({"a": [*range(8)], "b": [*range(8)]}, {"c": list("wxyz"), "d": list("wxyz")})
+    codes = np.array([rng.integers(0, n, 200) for n in sizes], np.uint16)
+    model = rng.integers(0, 2, 200)
+    trees = boosting.Trees(encoding, np.array([1.0, 2.0]))
+    for depth in range(4):  # the first tree is a single leaf
+        feature = np.full((2, 15), -1)
+        feature[:, : 2**depth - 1] = rng.integers(-1, 4, (2, 2**depth - 1))
+        trees.feature.append(feature)
+        trees.code.append(np.where(feature < 2, rng.integers(0, 9, (2, 15)), rng.integers(0, 5, (2, 15))))
+        trees.value.append(rng.random((2, 15)))
+
+    def expected(row: int) -> float:
+        m, total = model[row], trees.start[model[row]]
+        for feature, code, value in zip(trees.feature, trees.code, trees.value, strict=True):
+            at = 0
+            while (f := feature[m, at]) >= 0:
+                left = codes[f, row] <= code[m, at] if f < 2 else codes[f, row] == code[m, at]
+                at = 2 * at + (1 if left else 2)
+            total += value[m, at]
+        return total
+
+    assert trees.predict(codes, model).tolist() == [expected(row) for row in range(200)]
